@@ -73,12 +73,15 @@ class DenseNetwork:
         return cls(tuple(np.asarray(tensors[f"fc{i}.weight"], dtype=np.float64) for i in (1, 2, 3)),
                    tuple(np.asarray(tensors[f"fc{i}.bias"], dtype=np.float64) for i in (1, 2, 3)))
 
-    def to_npz_bytes(self) -> bytes:
-        buf = io.BytesIO()
+    def tensors(self) -> dict[str, np.ndarray]:
         arrays = {}
         for i, (w, b) in enumerate(zip(self.weights, self.biases), start=1):
             arrays[f"fc{i}.weight"], arrays[f"fc{i}.bias"] = w, b
-        np.savez(buf, **arrays)
+        return arrays
+
+    def to_npz_bytes(self) -> bytes:
+        buf = io.BytesIO()
+        np.savez(buf, **self.tensors())
         return buf.getvalue()
 
     @classmethod
@@ -123,6 +126,24 @@ def write_model_file(spark: SparkSession, network: DenseNetwork, path: str) -> s
     return path
 
 
+def broadcast_network(spark: SparkSession, network: DenseNetwork):
+    """Broadcast a network's tensors (plain arrays), so each worker loads them once."""
+    return spark.sparkContext.broadcast(network.tensors())
+
+
+_WORKER_MODELS: dict = {}
+
+
+def resolve_model(model_or_broadcast):
+    """The model itself, or the network rebuilt once per worker from a broadcast."""
+    if not hasattr(model_or_broadcast, "value"):
+        return model_or_broadcast
+    key = id(model_or_broadcast)
+    if key not in _WORKER_MODELS:
+        _WORKER_MODELS[key] = DenseNetwork.from_tensors(model_or_broadcast.value)
+    return _WORKER_MODELS[key]
+
+
 def feature_columns(getter: Callable[[str], Column]) -> list[Column]:
     """The nine inputs in order; missing or null values are 0.0."""
     return [F.coalesce(getter(f).cast("double"), F.lit(0.0)) for f in FEATURES]
@@ -134,7 +155,7 @@ def score_udf(network_or_broadcast) -> Callable[..., Column]:
     @F.pandas_udf("double")
     def score(hr: pd.Series, temp: pd.Series, o2: pd.Series, sys: pd.Series, dia: pd.Series,
               hrv: pd.Series, age: pd.Series, weight: pd.Series, height: pd.Series) -> pd.Series:
-        net = getattr(network_or_broadcast, "value", network_or_broadcast)
+        net = resolve_model(network_or_broadcast)
         x = np.column_stack([s.to_numpy(dtype=np.float64, na_value=0.0)
                              for s in (hr, temp, o2, sys, dia, hrv, age, weight, height)])
         return pd.Series(net.score(x))
@@ -167,7 +188,7 @@ def batch_scoring_udf(model_or_broadcast) -> Callable[[Column], Column]:
 
     @F.pandas_udf("struct<scores:array<double>,failed:boolean>")
     def score_batches(batches: pd.Series) -> pd.DataFrame:
-        model = getattr(model_or_broadcast, "value", model_or_broadcast)
+        model = resolve_model(model_or_broadcast)
         fn = model.score if hasattr(model, "score") else model
         mats = [np.asarray([np.asarray(e, dtype=np.float64) for e in b], dtype=np.float64).reshape(-1, len(FEATURES))
                 for b in batches]
