@@ -14,7 +14,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.functions import payload as P
 
 Validator = Callable[[], Column]
 
@@ -40,14 +39,17 @@ def format_one_decimal(x: Column) -> Column:
 
 
 def required_error() -> Column:
-    """The first failing required field, or null."""
+    """The first failing required field, or null.
+
+    Works on canonical events: ``heart_rate`` is null unless the payload sent a
+    JSON number, and ``timestamp_present`` says whether a reading time was sent.
+    """
     pid = F.col("patient_id")
-    hr_v = F.col("v_heart_rate")
-    hr = P.as_number(hr_v)
+    hr = F.col("heart_rate")
     return (F.when(pid.isNull() | (pid == F.lit("")), F.lit(PATIENT_REQUIRED))
             .when(F.col("message_id") == F.lit(""), F.lit(MESSAGE_REQUIRED))
             .when(~F.col("timestamp_present"), F.lit(TIMESTAMP_REQUIRED))
-            .when(~P.is_number(hr_v) | (hr <= F.lit(0.0)), F.lit(HEART_RATE_REQUIRED)))
+            .when(hr.isNull() | (hr <= F.lit(0.0)), F.lit(HEART_RATE_REQUIRED)))
 
 
 def required_fields() -> Column:
