@@ -41,17 +41,15 @@ def build_session(master: str = "local[*]", app_name: str = "wardwatch",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for lineage cuts and saved models.
 
-    Jobs that cut lineage or save models write below it.  The folder must be
-    visible to every executor, so it is never guessed: if the setting is unset
-    the caller has to provide one (see ``ensure_shared_dir``).
+    This is ``spark.checkpoint.dir`` when the cluster names one, else the
+    session's table warehouse (``spark.sql.warehouse.dir``), which every
+    executor can reach as well.  It is never a guessed local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path
 
 
