@@ -67,5 +67,14 @@ def read_vitals_csv(spark: SparkSession, path: str) -> DataFrame:
     return conform(raw)
 
 
+# Order of the columns under their event names.
+EVENT_ORDER = [
+    "patient_id", "timestamp", "heart_rate", "respiratory_rate", "temperature", "oxygen_saturation",
+    "blood_pressure_systolic", "blood_pressure_diastolic", "age", "gender", "weight_kg", "height_m",
+    "hrv", "pulse_pressure", "bmi", "map", "risk_category",
+]
+
+
 def with_event_names(vitals: DataFrame) -> DataFrame:
-    return vitals.select(*[F.col(c).alias(EVENT_NAMES.get(c, c)) for c in vitals.columns])
+    renamed = vitals.select(*[F.col(c).alias(EVENT_NAMES.get(c, c)) for c in vitals.columns])
+    return renamed.select(*EVENT_ORDER)
