@@ -94,6 +94,38 @@ def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+# Kinds of JSON value, as tagged once per field by ``value_kind``.
+KIND_NULL, KIND_NUMBER, KIND_STRING, KIND_BOOLEAN, KIND_OTHER = "null", "number", "string", "boolean", "other"
+
+
+def value_kind(v: Column) -> Column:
+    """'null' (absent or JSON null), 'number', 'string', 'boolean' or 'other'; one type probe per value."""
+    t = vtype(v)
+    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(KIND_NULL))
+            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL"),
+                  F.lit(KIND_NUMBER))
+            .when(t == F.lit("STRING"), F.lit(KIND_STRING))
+            .when(t == F.lit("BOOLEAN"), F.lit(KIND_BOOLEAN))
+            .otherwise(F.lit(KIND_OTHER)))
+
+
+def number_of(v: Column, kind: Column) -> Column:
+    return F.when(kind == KIND_NUMBER, F.try_variant_get(v, "$", "double"))
+
+
+def text_of(v: Column, kind: Column) -> Column:
+    """Text the way ``str()`` renders a decoded JSON scalar (see ``as_text``), given the kind."""
+    return (F.when(kind == KIND_NULL, F.lit(None).cast("string"))
+            .when(kind == KIND_BOOLEAN,
+                  F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+            .otherwise(v.cast("string")))
+
+
+def number_or_text_of(v: Column, kind: Column) -> Column:
+    return (F.when(kind == KIND_NUMBER, F.try_variant_get(v, "$", "double"))
+            .when(kind == KIND_STRING, v.cast("string").try_cast("double")))
+
+
 def is_json_null(v: Column) -> Column:
     """True when the key is absent or holds JSON null."""
     return F.coalesce(F.is_variant_null(v), F.lit(True)) | v.isNull()

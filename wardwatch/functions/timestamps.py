@@ -78,6 +78,44 @@ def normalize_reading_time(v: Column, clock: Column) -> Column:
     return F.struct(text.alias("timestamp"), event_time.alias("event_time"), imputed.alias("imputed"))
 
 
+def with_reading_time(df, v: str, kind: str, clock: Column, prefix: str = "_rt"):
+    """Add ``timestamp``, ``event_time``, ``timestamp_imputed`` and ``timestamp_present``.
+
+    Same rules as ``normalize_reading_time``, computed in stages over
+    materialized intermediate columns so each probe runs once per row.
+    ``v`` is the variant column, ``kind`` its ``payload.value_kind`` tag.
+    """
+    vc, kc = F.col(v), F.col(kind)
+    is_str = kc == P.KIND_STRING
+    num = F.when(kc == P.KIND_NUMBER, F.try_variant_get(vc, "$", "double"))
+    df = df.withColumns({
+        f"{prefix}_s": F.when(is_str, vc.cast("string")),
+        f"{prefix}_n": num,
+    })
+    s, n = F.col(f"{prefix}_s"), F.col(f"{prefix}_n")
+    present = ~((kc == P.KIND_NULL) | (s == F.lit("")) | F.coalesce(n == F.lit(0.0), F.lit(False)))
+    ms = F.coalesce(
+        F.when(~F.isnan(n) & (F.abs(n) < F.lit(9.0e18)) & (n == F.floor(n)), n.cast("bigint")),
+        F.when(s.rlike(_DIGITS_RE), F.trim(s).try_cast("bigint")))
+    df = df.withColumns({
+        f"{prefix}_t1": s.contains("T"),
+        f"{prefix}_p": F.coalesce(
+            F.when(s.rlike(_FRACTION_RE), F.try_to_timestamp(s, F.lit("yyyy-M-d H:m:s.SSSSSS"))),
+            F.when(s.rlike(_SECONDS_RE), F.try_to_timestamp(s, F.lit("yyyy-M-d H:m:s"))),
+            epoch_ms_to_timestamp(ms)),
+        "timestamp_present": present,
+    })
+    rule1 = F.coalesce(F.col(f"{prefix}_t1"), F.lit(False))
+    parsed = F.col(f"{prefix}_p")
+    df = df.withColumns({
+        "timestamp": F.when(F.col("timestamp_present"), F.when(rule1, s).otherwise(
+            iso_text(F.coalesce(parsed, clock)))),
+        "event_time": F.when(F.col("timestamp_present"), F.when(rule1, s.try_cast("timestamp")).otherwise(parsed)),
+        "timestamp_imputed": F.col("timestamp_present") & ~rule1 & parsed.isNull(),
+    })
+    return df.drop(f"{prefix}_s", f"{prefix}_n", f"{prefix}_t1", f"{prefix}_p")
+
+
 def epoch_text_to_iso(original: Column) -> Column:
     """Epoch-ms text (digits) to ISO text; any other text, or text with 'T', unchanged."""
     ms = F.when(~original.contains("T") & original.rlike(_DIGITS_RE), F.trim(original).try_cast("bigint"))

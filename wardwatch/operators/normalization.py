@@ -42,22 +42,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("status", P.decode_status(F.col("value"), F.col("payload")))
 
 
-def with_entries(decoded: DataFrame) -> DataFrame:
-    """Keep JSON-object payloads and add their normalized ``entries``."""
-    return (decoded.filter(F.col("status") == P.STATUS_OBJECT)
-            .withColumn("entries", P.normalized_entries(F.col("payload"))))
-
-
-def patient_id_text(entries: Column) -> Column:
-    """The patient id as text, falling back to the raw 'Patient ID' / 'patient id' keys."""
-    norm = P.field_value(entries, "patient_id")
-    missing = P.is_json_null(norm) | P.is_empty_text(norm)
-    fallback = (F.when(P.raw_present(entries, "Patient ID"), P.raw_value(entries, "Patient ID"))
-                .when(P.raw_present(entries, "patient id"), P.raw_value(entries, "patient id")))
-    fallback_ok = ~(P.is_json_null(fallback) | P.is_empty_text(fallback))
-    return F.when(missing & fallback_ok, P.as_text(fallback)).otherwise(P.as_text(norm))
-
-
 def generated_message_id(partition: Column, offset: Column, namespace: str = "sensor_raw") -> Column:
     """A stable UUID-shaped id derived from the message's position in its topic."""
     h = F.md5(F.concat_ws("/", F.lit(namespace), partition.cast("string"), offset.cast("string")))
@@ -65,57 +49,89 @@ def generated_message_id(partition: Column, offset: Column, namespace: str = "se
                        F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
-def message_id_struct(entries: Column, partition: Column, offset: Column) -> Column:
-    """``struct<message_id, generated>``: generated when absent or null; '' stays ''."""
-    v = P.field_value(entries, "message_id")
-    generated = P.is_json_null(v)
-    mid = F.when(generated, generated_message_id(partition, offset)).otherwise(P.as_text(v))
-    return F.struct(mid.alias("message_id"), generated.alias("generated"))
+RAW_FALLBACK_KEYS = {"Patient ID": "_raw_patient_id", "patient id": "_raw_patient_id_lower"}
+ID_FIELDS = ["patient_id", "message_id", "timestamp"]
+
 
+def resolve_fields(entries: Column, fields: list[str], raw_keys: dict[str, str] | None = None) -> Column:
+    """One pass over the entries: the winning (last) value of every listed field.
+
+    Returns a struct with one variant per field (null when absent) plus, for
+    each exact source key in ``raw_keys``, its last value and a presence flag.
+    A single ``aggregate`` replaces one filter-and-pick per field reference.
+    """
+    raw_keys = raw_keys or {}
+    null_v = F.lit(None).cast("variant")
+    init = F.struct(*[null_v.alias(f) for f in fields],
+                    *[null_v.alias(n) for n in raw_keys.values()],
+                    *[F.lit(False).alias(f"{n}_present") for n in raw_keys.values()])
 
-def canonical_events(objects: DataFrame, clock: Column | None = None, carry=()) -> DataFrame:
-    """One row per JSON-object payload with the canonical event fields resolved.
+    def step(acc, e):
+        parts = [F.when(e["field"] == F.lit(f), e["value"]).otherwise(acc[f]).alias(f) for f in fields]
+        parts += [F.when(e["source_key"] == F.lit(k), e["value"]).otherwise(acc[n]).alias(n)
+                  for k, n in raw_keys.items()]
+        parts += [(acc[f"{n}_present"] | (e["source_key"] == F.lit(k))).alias(f"{n}_present")
+                  for k, n in raw_keys.items()]
+        return F.struct(*parts)
 
+    return F.aggregate(entries, init, step)
+
+
+def patient_id_from(norm: Column, raw_upper: Column, upper_present: Column,
+                    raw_lower: Column, lower_present: Column) -> Column:
+    """The patient id as text, falling back to the raw 'Patient ID' / 'patient id' keys."""
+    missing = P.is_json_null(norm) | P.is_empty_text(norm)
+    fallback = F.when(upper_present, raw_upper).when(lower_present, raw_lower)
+    fallback_ok = ~(P.is_json_null(fallback) | P.is_empty_text(fallback))
+    return F.when(missing & fallback_ok, P.as_text(fallback)).otherwise(P.as_text(norm))
+
+
+def canonical_events(decoded: DataFrame, clock: Column | None = None, carry=()) -> DataFrame:
+    """One row per message with the canonical event fields resolved.
+
+    ``decoded`` needs ``entries`` (null for payloads that are not objects).
     Columns: partition, offset, key, arrival, patient_id, message_id,
     message_id_generated, timestamp_present, timestamp, event_time,
     timestamp_imputed, ``v_<field>`` variants and typed values of the readings,
-    plus any ``carry`` columns of the input.
+    plus any ``carry`` columns of the input.  Filter on the result only after
+    an aggregation (such as ``dedupe_deliveries``), so that the optimizer does
+    not copy the parsing into the filter condition.
     """
     clock = default_clock() if clock is None else clock
-    e = F.col("entries")
-    ts_v = P.field_value(e, "timestamp")
-    cols = [
+    fields = ID_FIELDS + READING_FIELDS
+    df = decoded.select(
         F.col("partition"), F.col("offset"), F.col("key"), F.col("timestamp").alias("arrival"),
-        patient_id_text(e).alias("patient_id"),
-        message_id_struct(e, F.col("partition"), F.col("offset")).alias("_mid"),
-        ts_v.alias("v_timestamp"),
-    ] + [F.col(c) for c in carry] + [P.field_value(e, f).alias(f"v_{f}") for f in READING_FIELDS]
-    df = objects.select(*cols)
-    present = T.timestamp_present(F.col("v_timestamp"))
-    norm_ts = T.normalize_reading_time(F.col("v_timestamp"), clock)
+        *[F.col(c) for c in carry],
+        resolve_fields(F.col("entries"), fields, RAW_FALLBACK_KEYS).alias("_f"))
+    f = F.col("_f")
+    # stage 1: the winning variants and one type tag per field
     df = df.select(
         "*",
-        F.col("_mid.message_id").alias("message_id"),
-        F.col("_mid.generated").alias("message_id_generated"),
-        present.alias("timestamp_present"),
-        F.when(present, norm_ts).alias("_ts"),
-    )
+        *[f[x].alias(f"v_{x}") for x in fields],
+        *[P.value_kind(f[x]).alias(f"k_{x}") for x in fields])
+    # stage 2: ids and typed readings
+    mid_kind = F.col("k_message_id")
+    generated = mid_kind == P.KIND_NULL
     typed = []
-    for f in READING_FIELDS:
-        v = F.col(f"v_{f}")
-        if f == "activity_level":
-            typed.append(P.as_text(v).alias(f))
-        elif f in VALIDATED_VITALS:
-            typed.append(P.as_number(v).alias(f))
+    for x in READING_FIELDS:
+        v, k = F.col(f"v_{x}"), F.col(f"k_{x}")
+        if x == "activity_level":
+            typed.append(P.text_of(v, k).alias(x))
+        elif x in VALIDATED_VITALS:
+            typed.append(P.number_of(v, k).alias(x))
         else:
-            typed.append(P.number_or_text_as_double(v).alias(f))
-    return df.select(
+            typed.append(P.number_or_text_of(v, k).alias(x))
+    df = df.select(
         "*",
-        F.col("_ts.timestamp").alias("timestamp"),
-        F.col("_ts.event_time").alias("event_time"),
-        F.coalesce(F.col("_ts.imputed"), F.lit(False)).alias("timestamp_imputed"),
-        *typed,
-    ).drop("_mid", "_ts")
+        patient_id_from(F.col("v_patient_id"), f["_raw_patient_id"], f["_raw_patient_id_present"],
+                        f["_raw_patient_id_lower"], f["_raw_patient_id_lower_present"]).alias("patient_id"),
+        F.when(generated, generated_message_id(F.col("partition"), F.col("offset")))
+        .otherwise(P.text_of(F.col("v_message_id"), mid_kind)).alias("message_id"),
+        generated.alias("message_id_generated"),
+        *typed)
+    # stage 3: the reading-time rules
+    df = T.with_reading_time(df, "v_timestamp", "k_timestamp", clock)
+    return df.drop("_f", *[f"k_{x}" for x in fields], "v_patient_id", "v_message_id")
 
 
 def field_rows(objects: DataFrame) -> DataFrame:

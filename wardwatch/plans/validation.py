@@ -34,32 +34,41 @@ EVENT_JSON_FIELDS = [
 
 
 # --- building blocks ------------------------------------------------------------------
+#
+# Parsing is a narrow projection.  Filters on parsed fields are applied only after
+# ``dedupe_deliveries`` (an aggregation), which also keeps Catalyst from copying
+# the parsing into a pushed-down filter condition.
 
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_topic(spark, data_dir, tables.SENSOR_RAW)
 
 
 def decoded(messages: DataFrame) -> DataFrame:
-    return N.decode_messages(messages)
+    """Every message with ``payload``, ``status`` and normalized ``entries`` (null unless an object)."""
+    dec = N.decode_messages(messages)
+    return dec.withColumn("entries", P.normalized_entries(F.col("payload")))
 
 
-def objects(messages: DataFrame) -> DataFrame:
-    return N.with_entries(N.decode_messages(messages))
+def canonical(messages: DataFrame, clock: Column | None = None, carry=()) -> DataFrame:
+    """Canonical fields of every message (nulls for non-objects), with its decode ``status``."""
+    return N.canonical_events(decoded(messages), clock, carry=["status", *carry])
 
 
-def canonical(messages: DataFrame, clock: Column | None = None) -> DataFrame:
-    return N.canonical_events(objects(messages), clock)
+def checked(messages: DataFrame, clock: Column | None = None,
+            validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS), carry=()) -> DataFrame:
+    """Validated canonical fields of every message, one row per (partition, offset)."""
+    return N.dedupe_deliveries(V.validate(canonical(messages, clock, carry), validators))
 
 
-def checked(messages: DataFrame, clock: Column | None = None,
-            validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS)) -> DataFrame:
-    return V.validate(canonical(messages, clock), validators)
+def objects_checked(messages: DataFrame, clock: Column | None = None,
+                    validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS)) -> DataFrame:
+    return checked(messages, clock, validators).filter(F.col("status") == P.STATUS_OBJECT)
 
 
 def enriched_valid(messages: DataFrame, clock: Column | None = None,
                    enrichers: Sequence[E.Enricher] | None = None) -> DataFrame:
-    """Valid canonical events with the enrichers applied (duplicates not yet removed)."""
-    valid = checked(messages, clock).filter(F.col("valid"))
+    """Valid events, one per (partition, offset), with the enrichers applied."""
+    valid = objects_checked(messages, clock).filter(F.col("valid"))
     return E.enrich(valid, enrichers, clock)
 
 
@@ -67,7 +76,7 @@ def validated_events(messages: DataFrame, clock: Column | None = None,
                      extra: Sequence[str] = ()) -> DataFrame:
     """The validated-event record, one row per valid message (partition, offset)."""
     cols = VALIDATED_COLUMNS + [c for c in extra if c not in VALIDATED_COLUMNS]
-    return N.dedupe_deliveries(enriched_valid(messages, clock).select(*cols))
+    return enriched_valid(messages, clock).select(*cols)
 
 
 def event_json(df: DataFrame) -> Column:
@@ -78,21 +87,22 @@ def event_json(df: DataFrame) -> Column:
 # --- queries --------------------------------------------------------------------------
 
 def sensor_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = decoded(raw_messages(spark, data_dir)).select(
+    df = N.decode_messages(raw_messages(spark, data_dir)).select(
         "partition", "offset", "key", F.col("timestamp").alias("arrival"), "status")
     return N.dedupe_deliveries(df)
 
 
 def normalize_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = N.field_rows(objects(raw_messages(spark, data_dir)))
+    df = N.field_rows(decoded(raw_messages(spark, data_dir)))
     return df.dropDuplicates(["partition", "offset", "field"])
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized field: messages holding it, their share, and how many came from an alias."""
-    objs = objects(raw_messages(spark, data_dir))
-    total = N.dedupe_deliveries(objs.select("partition", "offset")).agg(F.count("*").alias("n"))
-    fields = N.field_rows(objs).dropDuplicates(["partition", "offset", "field"])
+    dec = decoded(raw_messages(spark, data_dir))
+    total = (N.dedupe_deliveries(dec.select("partition", "offset", "status"))
+             .filter(F.col("status") == P.STATUS_OBJECT).agg(F.count("*").alias("n")))
+    fields = N.field_rows(dec).dropDuplicates(["partition", "offset", "field"])
     per_field = fields.groupBy("field").agg(
         F.count("*").alias("messages"),
         F.count_if(F.col("source_key") != F.col("field")).alias("aliased"))
@@ -101,80 +111,76 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_patient_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = objects(raw_messages(spark, data_dir)).select(
-        "partition", "offset", N.patient_id_text(F.col("entries")).alias("patient_id"))
-    return N.dedupe_deliveries(df)
+    df = N.dedupe_deliveries(canonical(raw_messages(spark, data_dir)).select("partition", "offset", "status", "patient_id"))
+    return df.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
 
 
 def ensure_message_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = objects(raw_messages(spark, data_dir)).select(
-        "partition", "offset",
-        N.message_id_struct(F.col("entries"), F.col("partition"), F.col("offset")).alias("m"))
-    return N.dedupe_deliveries(df.select("partition", "offset", "m.message_id", "m.generated"))
+    df = N.dedupe_deliveries(canonical(raw_messages(spark, data_dir)).select(
+        "partition", "offset", "status", "message_id", F.col("message_id_generated").alias("generated")))
+    return df.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
 
 
 def normalize_timestamp(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
-    df = canonical(raw_messages(spark, data_dir), clock).filter(F.col("timestamp_present"))
-    return N.dedupe_deliveries(df.select(
-        "partition", "offset", "timestamp", "event_time", F.col("timestamp_imputed").alias("imputed")))
+    df = N.dedupe_deliveries(canonical(raw_messages(spark, data_dir), clock).select(
+        "partition", "offset", "status", "timestamp_present", "timestamp", "event_time",
+        F.col("timestamp_imputed").alias("imputed")))
+    return (df.filter((F.col("status") == P.STATUS_OBJECT) & F.col("timestamp_present"))
+            .drop("status", "timestamp_present"))
 
 
 def epoch_millis_to_iso(spark: SparkSession, data_dir: str) -> DataFrame:
-    objs = objects(raw_messages(spark, data_dir))
+    dec = decoded(raw_messages(spark, data_dir))
     v = P.raw_value(F.col("entries"), "timestamp")
-    df = (objs.select("partition", "offset", v.alias("v"))
-          .filter(~P.is_json_null(F.col("v")))
-          .select("partition", "offset", P.as_text(F.col("v")).alias("original")))
-    df = df.withColumn("converted", T.epoch_text_to_iso(F.col("original")))
-    return N.dedupe_deliveries(df)
+    df = N.dedupe_deliveries(dec.select("partition", "offset", P.as_text(v).alias("original")))
+    return df.filter(F.col("original").isNotNull()).withColumn("converted", T.epoch_text_to_iso(F.col("original")))
 
 
 def validate_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = canonical(raw_messages(spark, data_dir)).select("partition", "offset", V.required_error().alias("error"))
-    return N.dedupe_deliveries(df)
+    df = N.dedupe_deliveries(canonical(raw_messages(spark, data_dir)).select(
+        "partition", "offset", "status", V.required_error().alias("error")))
+    return df.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
 
 
 def validate_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = canonical(raw_messages(spark, data_dir)).select("partition", "offset", V.vital_ranges().alias("errors"))
-    return N.dedupe_deliveries(df)
+    df = N.dedupe_deliveries(canonical(raw_messages(spark, data_dir)).select(
+        "partition", "offset", "status", V.vital_ranges().alias("errors")))
+    return df.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
 
 
 def validate_composite(spark: SparkSession, data_dir: str,
                        validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS)) -> DataFrame:
-    df = checked(raw_messages(spark, data_dir), validators=validators)
-    return N.dedupe_deliveries(df.select("partition", "offset", "valid", "errors"))
+    df = objects_checked(raw_messages(spark, data_dir), validators=validators)
+    return df.select("partition", "offset", "valid", "errors")
 
 
-def outcomes(messages: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Per message: status ('valid', 'rejected', 'undecodable'), reason, errors, key and raw value.
+def outcomes(messages: DataFrame, clock: Column | None = None, keep_value: bool = False) -> DataFrame:
+    """Per message: status ('valid', 'rejected', 'undecodable'), errors, reason and key.
 
-    Undecodable payloads are not parsed further; objects go through the
-    validators.  Repeated deliveries are not removed here.
+    With ``keep_value`` the raw payload is carried too (for the quarantine).
     """
-    dec = decoded(messages).withColumn("entries", P.normalized_entries(F.col("payload")))
-    can = V.validate(N.canonical_events(dec, clock, carry=["value", "status"]))
+    carry = ["value"] if keep_value else []
+    can = checked(messages, clock, carry=carry)
     status = (F.when(F.col("status") != P.STATUS_OBJECT, F.lit("undecodable"))
               .when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")))
-    return can.select(
-        "partition", "offset", "key", "value", status.alias("status"),
-        F.when(status == "rejected", F.col("errors")).alias("errors"),
-        F.when(status == "rejected", F.array_join("errors", ", ")).alias("reason"))
+    out = can.select("partition", "offset", "key", *carry, status.alias("status"), "errors")
+    return out.select("*", F.when(F.col("status") == "rejected", F.array_join("errors", ", ")).alias("reason")
+                      ).withColumn("errors", F.when(F.col("status") == "rejected", F.col("errors")))
 
 
 def split_valid_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = outcomes(raw_messages(spark, data_dir)).select("partition", "offset", "status", "reason")
-    return N.dedupe_deliveries(df)
+    return outcomes(raw_messages(spark, data_dir)).select("partition", "offset", "status", "reason")
 
 
 def quarantine(messages: DataFrame, clock: Column | None = None) -> DataFrame:
     """Rejected and undecodable messages with their raw value and reason, for a quarantine table."""
-    return (outcomes(messages, clock).filter(F.col("status") != "valid")
+    return (outcomes(messages, clock, keep_value=True).filter(F.col("status") != "valid")
             .select("partition", "offset", "key", "value", "status", "reason"))
 
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejected = N.dedupe_deliveries(
-        checked(raw_messages(spark, data_dir)).filter(~F.col("valid")).select("partition", "offset", "errors"))
+    rejected = objects_checked(raw_messages(spark, data_dir)).filter(~F.col("valid")).select(
+        "partition", "offset", "errors")
     total = rejected.agg(F.count("*").alias("n"))
     kinds = (rejected.select("partition", "offset", F.explode("errors").alias("error"))
              .select("partition", "offset", V.error_kind(F.col("error")).alias("kind"))
@@ -186,8 +192,7 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_projection(spark: SparkSession, data_dir: str, cols: list, clock: Column | None = None,
                       enrichers: Sequence[E.Enricher] | None = None) -> DataFrame:
-    df = enriched_valid(raw_messages(spark, data_dir), clock, enrichers).select("partition", "offset", *cols)
-    return N.dedupe_deliveries(df)
+    return enriched_valid(raw_messages(spark, data_dir), clock, enrichers).select("partition", "offset", *cols)
 
 
 def enrich_hrv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +232,7 @@ def validation_service_job(spark: SparkSession, data_dir: str, clock: Column | N
 
 def event_json_encode(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
     df = enriched_valid(raw_messages(spark, data_dir), clock)
-    return N.dedupe_deliveries(df.select("partition", "offset", event_json(df).alias("value")))
+    return df.select("partition", "offset", event_json(df).alias("value"))
 
 
 def keyed_records(valid: DataFrame, topic: str = "validated_data") -> DataFrame:
@@ -237,8 +242,7 @@ def keyed_records(valid: DataFrame, topic: str = "validated_data") -> DataFrame:
 
 
 def keyed_stream_sink(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
-    df = enriched_valid(raw_messages(spark, data_dir), clock)
-    return keyed_records(df).dropDuplicates(["source_partition", "source_offset"])
+    return keyed_records(enriched_valid(raw_messages(spark, data_dir), clock))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,11 +251,12 @@ def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame
     The per-id aggregation is partial (map-side) first, so even an id repeated
     across a large share of rows only moves one small row per task.
     """
-    objs = objects(raw_messages(spark, data_dir))
+    dec = decoded(raw_messages(spark, data_dir))
     mid = P.field_value(F.col("entries"), "message_id")
-    msgs = N.dedupe_deliveries(objs.select(
-        "partition", "offset", "timestamp",
+    msgs = N.dedupe_deliveries(dec.select(
+        "partition", "offset", "timestamp", "status",
         F.when(P.is_string(mid) & (mid.cast("string") != F.lit("")), mid.cast("string")).alias("message_id")))
+    msgs = msgs.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
     with_id = msgs.filter(F.col("message_id").isNotNull())
     kept = (with_id.groupBy("message_id")
             .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"),

@@ -29,11 +29,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+
+    A small table stored as one Parquet row group scans as a single task, and
+    every CPU-bound step after it (JSON parsing, scoring) would run on one
+    core.  Large inputs already scan as many splits and are returned as they
+    are, so this never adds a shuffle at scale.  With ``keys`` the rows are
+    hash-partitioned on them, which also satisfies a later grouping on them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A topic table with the broker time as a UTC ``timestamp``."""
+    """A topic table with the broker time as a UTC ``timestamp``, spread by message position."""
     df = read_table(spark, data_dir, name)
-    return df.withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    return spread(df.withColumn("timestamp", F.col("timestamp").cast("timestamp")), "partition", "offset")

@@ -54,7 +54,7 @@ def conform(df: DataFrame, schema: T.StructType = VITALS_SCHEMA) -> DataFrame:
 
 def read_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vitals table of a data folder, conformed to the declared schema."""
-    return conform(tables.read_table(spark, data_dir, tables.VITAL_READINGS))
+    return tables.spread(conform(tables.read_table(spark, data_dir, tables.VITAL_READINGS)))
 
 
 def read_vitals_csv(spark: SparkSession, path: str) -> DataFrame:
