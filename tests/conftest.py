@@ -19,7 +19,8 @@ def data_dir(name: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="wardwatch-test-")
     session = build_session("local[4]", app_name="wardwatch-tests", shuffle_partitions=8,
-                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                   "spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

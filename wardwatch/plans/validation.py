@@ -55,28 +55,33 @@ def canonical(messages: DataFrame, clock: Column | None = None, carry=()) -> Dat
 
 
 def checked(messages: DataFrame, clock: Column | None = None,
-            validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS), carry=()) -> DataFrame:
-    """Validated canonical fields of every message, one row per (partition, offset)."""
-    return N.dedupe_deliveries(V.validate(canonical(messages, clock, carry), validators))
+            validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS), carry=(),
+            dedupe=N.dedupe_deliveries) -> DataFrame:
+    """Validated canonical fields of every message, one row per (partition, offset).
+
+    ``dedupe`` removes repeated deliveries; streams pass a watermark-bounded one.
+    """
+    return dedupe(V.validate(canonical(messages, clock, carry), validators))
 
 
 def objects_checked(messages: DataFrame, clock: Column | None = None,
-                    validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS)) -> DataFrame:
-    return checked(messages, clock, validators).filter(F.col("status") == P.STATUS_OBJECT)
+                    validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS),
+                    dedupe=N.dedupe_deliveries) -> DataFrame:
+    return checked(messages, clock, validators, dedupe=dedupe).filter(F.col("status") == P.STATUS_OBJECT)
 
 
 def enriched_valid(messages: DataFrame, clock: Column | None = None,
-                   enrichers: Sequence[E.Enricher] | None = None) -> DataFrame:
+                   enrichers: Sequence[E.Enricher] | None = None, dedupe=N.dedupe_deliveries) -> DataFrame:
     """Valid events, one per (partition, offset), with the enrichers applied."""
-    valid = objects_checked(messages, clock).filter(F.col("valid"))
+    valid = objects_checked(messages, clock, dedupe=dedupe).filter(F.col("valid"))
     return E.enrich(valid, enrichers, clock)
 
 
 def validated_events(messages: DataFrame, clock: Column | None = None,
-                     extra: Sequence[str] = ()) -> DataFrame:
+                     extra: Sequence[str] = (), dedupe=N.dedupe_deliveries) -> DataFrame:
     """The validated-event record, one row per valid message (partition, offset)."""
     cols = VALIDATED_COLUMNS + [c for c in extra if c not in VALIDATED_COLUMNS]
-    return enriched_valid(messages, clock).select(*cols)
+    return enriched_valid(messages, clock, dedupe=dedupe).select(*cols)
 
 
 def event_json(df: DataFrame) -> Column:
@@ -154,13 +159,14 @@ def validate_composite(spark: SparkSession, data_dir: str,
     return df.select("partition", "offset", "valid", "errors")
 
 
-def outcomes(messages: DataFrame, clock: Column | None = None, keep_value: bool = False) -> DataFrame:
+def outcomes(messages: DataFrame, clock: Column | None = None, keep_value: bool = False,
+             dedupe=N.dedupe_deliveries) -> DataFrame:
     """Per message: status ('valid', 'rejected', 'undecodable'), errors, reason and key.
 
     With ``keep_value`` the raw payload is carried too (for the quarantine).
     """
     carry = ["value"] if keep_value else []
-    can = checked(messages, clock, carry=carry)
+    can = checked(messages, clock, carry=carry, dedupe=dedupe)
     status = (F.when(F.col("status") != P.STATUS_OBJECT, F.lit("undecodable"))
               .when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")))
     out = can.select("partition", "offset", "key", *carry, status.alias("status"), "errors")
@@ -172,9 +178,9 @@ def split_valid_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes(raw_messages(spark, data_dir)).select("partition", "offset", "status", "reason")
 
 
-def quarantine(messages: DataFrame, clock: Column | None = None) -> DataFrame:
+def quarantine(messages: DataFrame, clock: Column | None = None, dedupe=N.dedupe_deliveries) -> DataFrame:
     """Rejected and undecodable messages with their raw value and reason, for a quarantine table."""
-    return (outcomes(messages, clock, keep_value=True).filter(F.col("status") != "valid")
+    return (outcomes(messages, clock, keep_value=True, dedupe=dedupe).filter(F.col("status") != "valid")
             .select("partition", "offset", "key", "value", "status", "reason"))
 
 
