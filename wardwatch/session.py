@@ -53,6 +53,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def cut_lineage(df):
+    """Materialize ``df`` in the cluster's checkpoint folder and continue from the saved copy.
+
+    Used where one intermediate result feeds several later passes, so it is
+    computed once and a lost executor does not force recomputing its lineage.
+    The folder is ``spark.checkpoint.dir`` when set, else ``_checkpoints`` under
+    the shared folder of ``shared_dir``.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(shared_dir(spark), "_checkpoints")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or set ``fallback`` when none is set.
 
