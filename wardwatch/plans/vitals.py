@@ -173,34 +173,63 @@ def features_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table(VS.read_vitals(spark, data_dir))
 
 
+PAIR_STATS_SCHEMA = "k int, n double, s double, q double, p double"
+
+
+def pair_statistics(batches, columns: list[str], means: list[float]):
+    """Per batch, pairwise sufficient statistics over rows where both columns are present.
+
+    With C the mean-centred values (0 where missing) and M the presence mask,
+    for every ordered pair (a, b): n = (M'M)[a,b], s = (C'M)[a,b] (sum of a where
+    b is present), q = (C^2'M)[a,b] and p = (C'C)[a,b].  Four small matrix
+    products per batch; the output is one row per pair.
+    """
+    import numpy as np
+    import pandas as pd
+
+    mu = np.asarray(means, dtype=np.float64)
+    k = len(columns)
+    for pdf in batches:
+        x = pdf[columns].to_numpy(dtype=np.float64, na_value=np.nan)
+        present = ~np.isnan(x)
+        m = present.astype(np.float64)
+        c = np.where(present, x - mu, 0.0)
+        yield pd.DataFrame({"k": np.arange(k * k, dtype=np.int32),
+                            "n": (m.T @ m).ravel(), "s": (c.T @ m).ravel(),
+                            "q": ((c * c).T @ m).ravel(), "p": (c.T @ c).ravel()})
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r for every ordered pair of model columns, over rows where both are present.
 
-    One pass computes every pairwise covariance and deviation with Spark's
-    numerically stable aggregates; r is null for fewer than two rows or a
-    constant column.
+    One pass for the column means, one pass where every task reduces its rows
+    to 196 pairwise sums with NumPy (mean-centred, so well conditioned); Spark
+    adds the sums up and r follows from them.  r is null for fewer than two
+    rows or a constant column.
     """
     df = features_and_target(spark, data_dir)
     cols = MODEL_COLUMNS
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        both = a.isNotNull() & b.isNotNull()
-        aggs += [F.covar_samp(a, b).alias(f"c{i}_{j}"),
-                 F.stddev_samp(F.when(both, a)).alias(f"sa{i}_{j}"),
-                 F.stddev_samp(F.when(both, b)).alias(f"sb{i}_{j}")]
-    row = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        r = F.try_divide(F.col(f"c{i}_{j}"), F.col(f"sa{i}_{j}") * F.col(f"sb{i}_{j}"))
-        r = F.when(F.col(f"sa{i}_{j}") * F.col(f"sb{i}_{j}") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        structs.append(F.struct(F.lit(cols[i]).alias("a"), F.lit(cols[j]).alias("b"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("a"), F.lit(cols[i]).alias("b"), r.alias("r")))
-    return row.select(F.inline(F.array(*structs)))
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means = x.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    mu = [float(means[c] or 0.0) for c in cols]
+    sums = (x.mapInPandas(lambda it: pair_statistics(it, cols, mu), PAIR_STATS_SCHEMA)
+            .groupBy("k").agg(*[F.sum(v).alias(v) for v in ("n", "s", "q", "p")]))
+    k = len(cols)
+    ab = sums.select((F.col("k") / k).cast("int").alias("i"), (F.col("k") % k).alias("j"), "n",
+                     F.col("s").alias("s_a"), F.col("q").alias("q_a"), "p")
+    ba = sums.select((F.col("k") % k).alias("i"), (F.col("k") / k).cast("int").alias("j"),
+                     F.col("s").alias("s_b"), F.col("q").alias("q_b"))
+    j = ab.join(F.broadcast(ba), ["i", "j"])  # 196 rows on each side
+    n = F.col("n")
+    vaa = F.col("q_a") - F.col("s_a") * F.col("s_a") / n
+    vbb = F.col("q_b") - F.col("s_b") * F.col("s_b") / n
+    cab = F.col("p") - F.col("s_a") * F.col("s_b") / n
+    ok = (n >= 2) & (vaa > 0) & (vbb > 0)
+    r = F.when(F.col("i") == F.col("j"), F.when(ok, F.lit(1.0))).otherwise(
+        F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cab / F.sqrt(vaa * vbb)))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return j.select(F.element_at(names, F.col("i") + 1).alias("a"), F.element_at(names, F.col("j") + 1).alias("b"),
+                    r.alias("r"))
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
