@@ -91,3 +91,18 @@ def test_profiles_add_up(spark, folder):
     assert nulls.filter("nulls > rows_with_any").count() == 0
     dedup = VP.drop_duplicate_rows(spark, folder)
     assert dedup.count() == dedup.distinct().count()
+
+
+def test_field_profile_matches_naive_counts(spark, folder):
+    from wardwatch.operators import normalization as N
+
+    fields = N.field_rows(V.decoded(V.raw_messages(spark, folder))).dropDuplicates(["partition", "offset", "field"])
+    naive = {r["field"]: (r["messages"], r["aliased"]) for r in fields.groupBy("field").agg(
+        F.count("*").alias("messages"), F.count_if(F.col("source_key") != F.col("field")).alias("aliased")).collect()}
+    objects = V.sensor_stream_decode(spark, folder).filter("status = 'object'").count()
+    got = {r["field"]: r for r in V.payload_field_profile(spark, folder).collect()}
+    assert {k: (v["messages"], v["aliased"]) for k, v in got.items()} == naive
+    assert all(abs(v["share"] - v["messages"] / objects) < 1e-12 for v in got.values())
+    reasons = {r["kind"]: r for r in V.rejection_reason_counts(spark, folder).collect()}
+    rejected = V.split_valid_rejected(spark, folder).filter("status = 'rejected'").count()
+    assert all(abs(r["share"] - r["messages"] / rejected) < 1e-12 for r in reasons.values())

@@ -134,17 +134,20 @@ def canonical_events(decoded: DataFrame, clock: Column | None = None, carry=())
     return df.drop("_f", *[f"k_{x}" for x in fields], "v_patient_id", "v_message_id")
 
 
-def field_rows(objects: DataFrame) -> DataFrame:
+def winning_fields(entries: Column) -> Column:
+    """``array<struct<field, source_key, pos>>``: each normalized field once, from its last key."""
+    return F.filter(
+        F.transform(entries, lambda x, i: F.struct(x["field"].alias("field"), x["source_key"].alias("source_key"),
+                                                   i.alias("pos"))),
+        # keep an entry only if no later entry has the same field
+        lambda x: ~F.exists(F.slice(entries, x["pos"] + 2, F.lit(1 << 20)), lambda y: y["field"] == x["field"]))
+
+
+def field_rows(decoded: DataFrame) -> DataFrame:
     """One row per message and distinct normalized field, with the winning source key.
 
     Generated inside each row's own task (``inline`` of a per-row array), so no
-    shuffle is needed to pick the winner.
+    shuffle is needed to pick the winner; payloads that are not objects yield
+    no rows.
     """
-    winners = F.filter(
-        F.transform(F.col("entries"), lambda x, i: F.struct(x["field"].alias("field"),
-                                                             x["source_key"].alias("source_key"),
-                                                             i.alias("pos"))),
-        # keep an entry only if no later entry has the same field
-        lambda x: ~F.exists(F.slice(F.col("entries"), x["pos"] + 2, F.lit(1 << 20)),
-                            lambda y: y["field"] == x["field"]))
-    return objects.select("partition", "offset", F.inline(winners)).drop("pos")
+    return decoded.select("partition", "offset", F.inline(winning_fields(F.col("entries")))).drop("pos")

@@ -105,14 +105,17 @@ def normalize_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per normalized field: messages holding it, their share, and how many came from an alias."""
     dec = decoded(raw_messages(spark, data_dir))
-    total = (N.dedupe_deliveries(dec.select("partition", "offset", "status"))
-             .filter(F.col("status") == P.STATUS_OBJECT).agg(F.count("*").alias("n")))
-    fields = N.field_rows(dec).dropDuplicates(["partition", "offset", "field"])
-    per_field = fields.groupBy("field").agg(
-        F.count("*").alias("messages"),
-        F.count_if(F.col("source_key") != F.col("field")).alias("aliased"))
-    return (per_field.crossJoin(F.broadcast(total))  # one-row total
-            .select("field", "messages", (F.col("messages") / F.col("n")).alias("share"), "aliased"))
+    per_msg = N.dedupe_deliveries(dec.select("partition", "offset", "status",
+                                             N.winning_fields(F.col("entries")).alias("w")))
+    per_msg = per_msg.filter(F.col("status") == P.STATUS_OBJECT)
+    # a leading marker row (null field, position 0) makes every object payload count once in the total
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("field"),
+                              F.lit(None).cast("string").alias("source_key"), F.lit(-1).alias("pos")))
+    rows = per_msg.select(F.posexplode(F.concat(marker, F.col("w"))).alias("pos", "e")).select(
+        "pos", "e.field", "e.source_key")
+    counted = count_with_total(rows, "field", extra=[
+        F.count_if(F.col("source_key") != F.col("field")).alias("aliased")]).filter(F.col("field").isNotNull())
+    return counted.select("field", "messages", (F.col("messages") / F.col("total")).alias("share"), "aliased")
 
 
 def normalize_patient_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,16 +187,26 @@ def quarantine(messages: DataFrame, clock: Column | None = None, dedupe=N.dedupe
             .select("partition", "offset", "key", "value", "status", "reason"))
 
 
+def count_with_total(exploded: DataFrame, key: str, extra=()) -> DataFrame:
+    """Per ``key``: row count, plus ``total`` = the number of source messages, in one pass.
+
+    ``exploded`` has one row per (message, key) with ``pos`` = 0 on exactly one
+    row of each message.  A rollup yields the per-key groups and the grand
+    total together; the total is spread over the (few) result rows.
+    """
+    from pyspark.sql import Window
+
+    agg = exploded.rollup(key).agg(F.count("*").alias("messages"), F.count_if(F.col("pos") == 0).alias("_first"),
+                                   *extra, F.grouping(key).alias("_g"))
+    total = F.max(F.when(F.col("_g") == 1, F.col("_first"))).over(Window.partitionBy())
+    return agg.withColumn("total", total).filter(F.col("_g") == 0).drop("_g", "_first")
+
+
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    rejected = objects_checked(raw_messages(spark, data_dir)).filter(~F.col("valid")).select(
-        "partition", "offset", "errors")
-    total = rejected.agg(F.count("*").alias("n"))
-    kinds = (rejected.select("partition", "offset", F.explode("errors").alias("error"))
-             .select("partition", "offset", V.error_kind(F.col("error")).alias("kind"))
-             .distinct()
-             .groupBy("kind").agg(F.count("*").alias("messages")))
-    return (kinds.crossJoin(F.broadcast(total))  # one-row total
-            .select("kind", "messages", (F.col("messages") / F.col("n")).alias("share")))
+    rejected = objects_checked(raw_messages(spark, data_dir)).filter(~F.col("valid"))
+    kinds = rejected.select(F.posexplode(F.array_distinct(F.transform("errors", V.error_kind))).alias("pos", "kind"))
+    counted = count_with_total(kinds, "kind")
+    return counted.select("kind", "messages", (F.col("messages") / F.col("total")).alias("share"))
 
 
 def _valid_projection(spark: SparkSession, data_dir: str, cols: list, clock: Column | None = None,
