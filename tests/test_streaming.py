@@ -79,3 +79,47 @@ def test_batching_stream_equals_batch(spark, sf0001, split_topic):
     cols = ["patient_id", "window_start", "batch_size", "events"]
     assert streamed.count() == batch.count()
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+
+
+def split_table(folder, table, parts=2):
+    data = pq.read_table(os.path.join(folder, f"{table}.parquet")).sort_by("timestamp")
+    out = tempfile.mkdtemp(prefix="wardwatch-stream-src-")
+    n = data.num_rows
+    for i in range(parts):
+        lo, hi = i * n // parts, (i + 1) * n // parts
+        path = os.path.join(out, f"part-{i}.parquet")
+        pq.write_table(data.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    return out
+
+
+def test_inference_stream_equals_batch(spark, sf0001):
+    from wardwatch.operators import scoring as S
+    from wardwatch.plans import inference as I
+
+    src = split_table(sf0001, "inference_requests")
+    out, ckpt = tempfile.mkdtemp(prefix="wardwatch-iout-"), tempfile.mkdtemp(prefix="wardwatch-ick-")
+    net = S.load_network(spark, sf0001)
+    jobs.start_inference(spark, sources.file_topic(spark, src, 1), net, out, ckpt).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "inference_result"))
+    batch = I.inference_result(spark, sf0001)
+    assert got.count() == batch.count()
+    parsed = got.select("source_partition", "source_offset", "key", F.from_json(
+        "value", "struct<batch_size:int, predictions:array<struct<anomaly:boolean,score:double,risk_level:string>>>").alias("v"))
+    mine = parsed.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"),
+                         F.col("key").alias("patient_id"), "v.batch_size", "v.predictions")
+    assert mine.exceptAll(batch.select("partition", "offset", "patient_id", "batch_size", "predictions")).count() == 0
+
+
+def test_analyzer_stream_equals_batch(spark, sf0001):
+    from wardwatch.plans import analyzer as A
+
+    src = split_table(sf0001, "inference_results")
+    out, ckpt = tempfile.mkdtemp(prefix="wardwatch-aout-"), tempfile.mkdtemp(prefix="wardwatch-ack-")
+    jobs.start_analyzer(spark, sources.file_topic(spark, src, 1), out, ckpt).awaitTermination()
+    batch = A.alert_archive_fanout(spark, sf0001)
+    for topic in (A.ARCHIVE_TOPIC, A.ALERT_TOPIC):
+        got = spark.read.parquet(os.path.join(out, topic)).select("source_partition", "source_offset", "topic", "key")
+        want = batch.filter(F.col("topic") == topic)
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0
