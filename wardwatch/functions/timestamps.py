@@ -93,7 +93,8 @@ def with_reading_time(df, v: str, kind: str, clock: Column, prefix: str = "_rt")
         f"{prefix}_n": num,
     })
     s, n = F.col(f"{prefix}_s"), F.col(f"{prefix}_n")
-    present = ~((kc == P.KIND_NULL) | (s == F.lit("")) | F.coalesce(n == F.lit(0.0), F.lit(False)))
+    present = ~((kc == P.KIND_NULL) | F.coalesce(s == F.lit(""), F.lit(False))
+                | F.coalesce(n == F.lit(0.0), F.lit(False)))
     ms = F.coalesce(
         F.when(~F.isnan(n) & (F.abs(n) < F.lit(9.0e18)) & (n == F.floor(n)), n.cast("bigint")),
         F.when(s.rlike(_DIGITS_RE), F.trim(s).try_cast("bigint")))

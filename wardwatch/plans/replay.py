@@ -50,6 +50,17 @@ def event_timestamp(ts: Column, clock: Column) -> Column:
             .otherwise(TS.iso_text(clock)))
 
 
+def row_message_id() -> Column:
+    """A UUID-shaped id per row, unique within the run and the same when a task is retried.
+
+    It derives from the row's position in the scan, which a retried task reads
+    again in the same order, so a lost executor does not change the ids.
+    """
+    h = F.md5(F.concat_ws("/", F.lit("vitals"), F.monotonically_increasing_id().cast("string")))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
 def to_events(vitals: DataFrame, patient: Column | None = None, clock: Column | None = None) -> DataFrame:
     """Map vitals rows to the ten-field sensor event."""
     clock = F.current_timestamp() if clock is None else clock
@@ -57,7 +68,7 @@ def to_events(vitals: DataFrame, patient: Column | None = None, clock: Column |
     pid = patient if patient is not None else F.when(
         F.col("patient_id").isNotNull(), F.format_string("P%03d", F.col("patient_id")))
     return vitals.select(
-        F.expr("uuid()").alias("message_id"),
+        row_message_id().alias("message_id"),
         pid.alias("patient_id"),
         event_timestamp(F.col("timestamp"), clock).alias("timestamp"),
         hr.alias("heart_rate"),
