@@ -18,14 +18,26 @@ def duck(folder):
     return con
 
 
-def canon(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    return v
+def sort_key(row):
+    # coarse float rounding only orders the rows; values are compared with a tolerance below
+    return repr(tuple(None if isinstance(v, float) and math.isnan(v) else
+                      (float(f"{v:.6g}") if isinstance(v, float) else v) for v in row))
 
 
-def as_bag(rows):
-    return sorted((tuple(canon(x) for x in r) for r in rows), key=repr)
+def same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same_bag(got, expect):
+    assert len(got) == len(expect)
+    for g, e in zip(sorted(got, key=sort_key), sorted(expect, key=sort_key)):
+        assert len(g) == len(e) and all(same(x, y) for x, y in zip(g, e)), (g, e)
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
@@ -40,4 +52,4 @@ def test_query_matches_sql(spark, request, name, folder_fixture):
     expect = rel.fetchall()
     assert df.columns == cols
     got = [tuple(r) for r in df.collect()]
-    assert as_bag(got) == as_bag(expect)
+    assert_same_bag(got, [tuple(r) for r in expect])
