@@ -60,9 +60,15 @@ def timeout_windows(window_seconds: float = 3.0):
     return fn
 
 
-def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, lateness: str = "10 seconds") -> DataFrame:
-    """Per-patient windows of a stream of valid events, closed by the timer on arrival time."""
-    events = (valid_events.withWatermark("arrival", lateness)
-              .select("patient_id", "arrival", "partition", "offset", F.unix_micros("arrival").alias("_t")))
+def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, lateness: str = "10 seconds",
+                   clock: str = "arrival") -> DataFrame:
+    """Per-patient windows of a stream of valid events, closed by the timer.
+
+    ``clock`` is arrival time by default; with ``event_time`` the windows follow
+    the reading time, and ``lateness`` bounds how late a reading may arrive
+    (later ones are dropped by the watermark).
+    """
+    events = (valid_events.filter(F.col(clock).isNotNull()).withWatermark(clock, lateness)
+              .select("patient_id", clock, "partition", "offset", F.unix_micros(clock).alias("_t")))
     return events.groupBy("patient_id").applyInPandasWithState(
         timeout_windows(window_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
