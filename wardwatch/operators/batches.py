@@ -18,11 +18,21 @@ from wardwatch.operators import scoring as S
 CRITICAL_THRESHOLD = 0.7
 
 
+def materialized(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` computed once per row, as the output of a one-element generator.
+
+    Filters on a generator's output are never pushed below it, so later filters
+    on parsed fields cannot copy an expensive parse into their condition (which
+    would evaluate it once for the filter and again for the projection).
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def decode_batches(messages: DataFrame) -> DataFrame:
-    """Add ``payload``, ``status`` and raw-key ``entries`` (no key normalization)."""
-    df = messages.withColumn("payload", P.parse_payload(F.col("value")))
+    """Add ``payload``, ``status`` and raw-key ``entries`` (no key normalization), each computed once."""
+    df = materialized(messages, "payload", P.parse_payload(F.col("value")))
     df = df.withColumn("status", P.decode_status(F.col("value"), F.col("payload")))
-    return df.withColumn("entries", F.transform(
+    return materialized(df, "entries", F.transform(
         F.map_entries("payload"),
         lambda e: F.struct(e["key"].alias("field"), e["key"].alias("source_key"), e["value"].alias("value"))))
 
