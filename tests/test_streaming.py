@@ -123,3 +123,38 @@ def test_analyzer_stream_equals_batch(spark, sf0001):
         want = batch.filter(F.col("topic") == topic)
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_monitoring_stream_equals_batch(spark, sf0001, split_topic):
+    from wardwatch.operators import scoring as S
+
+    live = tempfile.mkdtemp(prefix="wardwatch-live-")
+    for i, f in enumerate(split_topic):
+        target = os.path.join(live, os.path.basename(f))
+        shutil.copy(f, target)
+        os.utime(target, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    # a made-up message far in the future moves the watermark past every real window
+    import datetime
+
+    import pyarrow as pa
+
+    first = pq.read_table(split_topic[2]).slice(0, 1).to_pylist()[0]
+    first.update(offset=10 ** 12, timestamp=datetime.datetime(2100, 1, 1, tzinfo=datetime.timezone.utc))
+    end_table = pa.Table.from_pylist([first], schema=pq.read_table(split_topic[2]).schema)
+    out, ckpt = tempfile.mkdtemp(prefix="wardwatch-mout-"), tempfile.mkdtemp(prefix="wardwatch-mck-")
+    net = S.load_network(spark, sf0001)
+    for q in jobs.start_monitoring(spark, sources.file_topic(spark, live, 1), net, out, ckpt):
+        q.awaitTermination()
+    pq.write_table(end_table, os.path.join(live, "part-9.parquet"))
+    os.utime(os.path.join(live, "part-9.parquet"), (1_700_000_100, 1_700_000_100))
+    for q in jobs.start_monitoring(spark, sources.file_topic(spark, live, 1), net, out, ckpt):
+        q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "window_outcomes")).drop("batch_id")
+    batch = M.monitoring_end_to_end(spark, sf0001)
+    real = got.filter(F.col("window_start") < F.lit("2099-01-01").cast("timestamp"))
+    cols = ["patient_id", "window_start", "batch_size", "flagged", "anomaly_count", "has_anomaly", "alerted"]
+    missing = batch.select(cols).exceptAll(real.select(cols))
+    assert missing.count() == 0, missing.collect()
+    assert real.count() == batch.count()
+    alerts = spark.read.parquet(os.path.join(out, "anomaly_alert"))
+    assert alerts.count() == got.filter("alerted").count()

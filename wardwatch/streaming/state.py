@@ -16,43 +16,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 OUTPUT_SCHEMA = "patient_id string, window_start timestamp, batch_size int, events array<struct<partition:int,offset:bigint>>"
-STATE_SCHEMA = "start long, partitions array<int>, offsets array<long>"
+STATE_SCHEMA = "start long, partitions array<int>, offsets array<long>, scores array<double>"
+OUTCOME_SCHEMA = ("patient_id string, window_start timestamp, batch_size int, flagged int, anomaly_count int, "
+                  "max_score double, has_anomaly boolean, alerted boolean, "
+                  "events array<struct<partition:int,offset:bigint>>")
 
 
-def _window_row(patient: str, start_us: int, parts: list, offs: list) -> dict:
-    return {"patient_id": patient, "window_start": pd.Timestamp(start_us, unit="us"),
-            "batch_size": len(parts),
-            "events": [{"partition": int(p), "offset": int(o)} for p, o in zip(parts, offs)]}
+def _window_row(patient: str, start_us: int, parts: list, offs: list, scores: list | None,
+                anomaly: float, critical: float) -> dict:
+    row = {"patient_id": patient, "window_start": pd.Timestamp(start_us, unit="us"),
+           "batch_size": len(parts),
+           "events": [{"partition": int(p), "offset": int(o)} for p, o in zip(parts, offs)]}
+    if scores is not None:
+        sc = np.asarray(scores, dtype=np.float64)
+        flagged = sc > anomaly
+        row.update(flagged=int(flagged.sum()), anomaly_count=int((flagged & (sc >= critical)).sum()),
+                   max_score=float(sc.max()), has_anomaly=bool(flagged.any()),
+                   alerted=bool((flagged & (sc >= critical)).any()))
+    return row
 
 
-def timeout_windows(window_seconds: float = 3.0):
-    """State function cutting windows closed by the timer at start + W."""
+def timeout_windows(window_seconds: float = 3.0, with_scores: bool = False,
+                    anomaly: float = 0.5, critical: float = 0.7):
+    """State function cutting windows closed by the timer at start + W.
+
+    With ``with_scores`` the events carry a ``score`` and each emitted window
+    reports its flagged and critical counts and highest score.
+    """
     w = int(round(window_seconds * 1_000_000))
 
+    def emit(patient, start, parts, offs, scores):
+        return _window_row(patient, start, parts, offs, scores if with_scores else None, anomaly, critical)
+
     def fn(key, batches, state):
         patient = key[0]
         out = []
         if state.hasTimedOut:
-            start, parts, offs = state.get
+            start, parts, offs, scores = state.get
             state.remove()
-            out.append(_window_row(patient, start, list(parts), list(offs)))
+            out.append(emit(patient, start, list(parts), list(offs), list(scores or [])))
         else:
             pdf = pd.concat(list(batches), ignore_index=True)
             pdf = pdf.sort_values(["_t", "offset", "partition"], kind="mergesort")
             if state.exists:
-                start, parts, offs = state.get
-                parts, offs = list(parts), list(offs)
+                start, parts, offs, scores = state.get
+                parts, offs, scores = list(parts), list(offs), list(scores or [])
             else:
-                start, parts, offs = None, [], []
-            for t, p, o in zip(pdf["_t"].to_numpy(np.int64), pdf["partition"].to_numpy(), pdf["offset"].to_numpy()):
+                start, parts, offs, scores = None, [], [], []
+            values = pdf["score"].to_numpy(np.float64) if with_scores else np.zeros(len(pdf))
+            for t, p, o, v in zip(pdf["_t"].to_numpy(np.int64), pdf["partition"].to_numpy(),
+                                  pdf["offset"].to_numpy(), values):
                 if start is not None and t >= start + w:
-                    out.append(_window_row(patient, start, parts, offs))
-                    start, parts, offs = None, [], []
+                    out.append(emit(patient, start, parts, offs, scores))
+                    start, parts, offs, scores = None, [], [], []
                 if start is None:
                     start = int(t)
                 parts.append(int(p))
                 offs.append(int(o))
-            state.update((start, parts, offs))
+                scores.append(float(v))
+            state.update((start, parts, offs, scores))
             state.setTimeoutTimestamp((start + w) // 1000)
         if out:
             yield pd.DataFrame(out)
@@ -60,15 +82,20 @@ def timeout_windows(window_seconds: float = 3.0):
     return fn
 
 
-def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, lateness: str = "10 seconds",
-                   clock: str = "arrival") -> DataFrame:
+def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, lateness: str | None = "10 seconds",
+                   clock: str = "arrival", with_scores: bool = False) -> DataFrame:
     """Per-patient windows of a stream of valid events, closed by the timer.
 
     ``clock`` is arrival time by default; with ``event_time`` the windows follow
     the reading time, and ``lateness`` bounds how late a reading may arrive
     (later ones are dropped by the watermark).
     """
-    events = (valid_events.filter(F.col(clock).isNotNull()).withWatermark(clock, lateness)
-              .select("patient_id", clock, "partition", "offset", F.unix_micros(clock).alias("_t")))
+    events = valid_events.filter(F.col(clock).isNotNull())
+    if lateness is not None:                 # None: the input already carries a watermark on ``clock``
+        events = events.withWatermark(clock, lateness)
+    events = (events
+              .select("patient_id", clock, "partition", "offset", F.unix_micros(clock).alias("_t"),
+                      *(["score"] if with_scores else [])))
     return events.groupBy("patient_id").applyInPandasWithState(
-        timeout_windows(window_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        timeout_windows(window_seconds, with_scores), OUTCOME_SCHEMA if with_scores else OUTPUT_SCHEMA,
+        STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
