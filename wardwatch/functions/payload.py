@@ -84,12 +84,6 @@ def raw_value(entries: Column, source_key: str) -> Column:
     return last_entry(entries, source_key, by="source_key")["value"]
 
 
-def raw_present(entries: Column, source_key: str) -> Column:
-    return F.exists(entries, lambda x: x["source_key"] == F.lit(source_key))
-
-
-# --- typed access to a variant value -------------------------------------------------
-
 def vtype(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -165,8 +159,3 @@ def is_empty_text(v: Column) -> Column:
 
 def is_numeric_zero(v: Column) -> Column:
     return F.coalesce(is_number(v) & (as_number(v) == F.lit(0.0)), F.lit(False))
-
-
-def number_or_text_as_double(v: Column) -> Column:
-    """Numbers as double; numeric text cast to double; anything else null."""
-    return F.when(is_number(v), as_number(v)).when(is_string(v), v.cast("string").try_cast("double"))

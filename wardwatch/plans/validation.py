@@ -202,6 +202,11 @@ def count_with_total(exploded: DataFrame, key: str, extra=()) -> DataFrame:
     return agg.withColumn("total", total).filter(F.col("_g") == 0).drop("_g", "_first")
 
 
+def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table: rejected and undecodable messages with raw value and reason."""
+    return quarantine(raw_messages(spark, data_dir))
+
+
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = objects_checked(raw_messages(spark, data_dir)).filter(~F.col("valid"))
     kinds = rejected.select(F.posexplode(F.array_distinct(F.transform("errors", V.error_kind))).alias("pos", "kind"))

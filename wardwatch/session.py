@@ -69,19 +69,6 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` when none is set.
-
-    Only meant for local runs and tests, where ``fallback`` is a fresh folder.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = fallback
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
