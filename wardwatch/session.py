@@ -16,7 +16,11 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # post-shuffle partitions of about 128 MB: large enough to amortize tasks, small enough to sort in memory
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
+# Set when the session starts: checkpoint files a job wrote are removed once nothing refers to them.
+STARTUP_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -33,7 +37,7 @@ def build_session(master: str = "local[*]", app_name: str = "wardwatch",
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
-    for key, value in {**JOB_CONF, **(extra or {})}.items():
+    for key, value in {**JOB_CONF, **STARTUP_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
