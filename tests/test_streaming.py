@@ -158,3 +158,32 @@ def test_monitoring_stream_equals_batch(spark, sf0001, split_topic):
     assert real.count() == batch.count()
     alerts = spark.read.parquet(os.path.join(out, "anomaly_alert"))
     assert alerts.count() == got.filter("alerted").count()
+
+
+def test_close_on_arrival_stream(spark, sf0001):
+    from wardwatch.streaming.state import stream_windows
+
+    rows = [("A", x * 1_000_000, i) for i, x in enumerate([1, 3, 5, 7, 9, 20])]
+    folder = tempfile.mkdtemp(prefix="wardwatch-w1-")
+    (spark.createDataFrame(rows, "patient_id string, micros long, offset long")
+     .select("patient_id", F.timestamp_micros("micros").alias("arrival"), F.lit(0).alias("partition"), "offset")
+     .write.parquet(os.path.join(folder, "in")))
+    src = spark.readStream.schema("patient_id string, arrival timestamp, partition int, offset long").parquet(
+        os.path.join(folder, "in"))
+    q = (stream_windows(src, close_on_arrival=True).writeStream.format("memory").queryName("w1_test")
+         .outputMode("append").trigger(availableNow=True)
+         .option("checkpointLocation", os.path.join(folder, "ck")).start())
+    q.awaitTermination()
+    got = [[e["offset"] for e in r["events"]] for r in spark.table("w1_test").orderBy("window_start").collect()]
+    assert got == [[0, 1, 2], [3, 4, 5]]
+
+
+def test_analyzer_stream_observes_counts(spark, sf0001):
+    src = split_table(sf0001, "inference_results")
+    out, ckpt = tempfile.mkdtemp(prefix="wardwatch-aout-"), tempfile.mkdtemp(prefix="wardwatch-ack-")
+    q = jobs.start_analyzer(spark, sources.file_topic(spark, src), out, ckpt)
+    q.awaitTermination()
+    metrics = [p["observedMetrics"]["batch_anomaly_counts"] for p in q.recentProgress
+               if p.get("observedMetrics", {}).get("batch_anomaly_counts")]
+    archived = spark.read.parquet(os.path.join(out, "storage_event")).count()
+    assert sum(m["batches"] for m in metrics) == archived

@@ -37,11 +37,13 @@ def _window_row(patient: str, start_us: int, parts: list, offs: list, scores: li
 
 
 def timeout_windows(window_seconds: float = 3.0, with_scores: bool = False,
-                    anomaly: float = 0.5, critical: float = 0.7):
+                    anomaly: float = 0.5, critical: float = 0.7, close_on_arrival: bool = False):
     """State function cutting windows closed by the timer at start + W.
 
-    With ``with_scores`` the events carry a ``score`` and each emitted window
-    reports its flagged and critical counts and highest score.
+    With ``close_on_arrival`` the first event at or after start + W joins the
+    window and closes it instead, and no timer is set: the window waits for
+    that event.  With ``with_scores`` the events carry a ``score`` and each
+    emitted window reports its flagged and critical counts and highest score.
     """
     w = int(round(window_seconds * 1_000_000))
 
@@ -66,7 +68,7 @@ def timeout_windows(window_seconds: float = 3.0, with_scores: bool = False,
             values = pdf["score"].to_numpy(np.float64) if with_scores else np.zeros(len(pdf))
             for t, p, o, v in zip(pdf["_t"].to_numpy(np.int64), pdf["partition"].to_numpy(),
                                   pdf["offset"].to_numpy(), values):
-                if start is not None and t >= start + w:
+                if not close_on_arrival and start is not None and t >= start + w:
                     out.append(emit(patient, start, parts, offs, scores))
                     start, parts, offs, scores = None, [], [], []
                 if start is None:
@@ -74,8 +76,15 @@ def timeout_windows(window_seconds: float = 3.0, with_scores: bool = False,
                 parts.append(int(p))
                 offs.append(int(o))
                 scores.append(float(v))
-            state.update((start, parts, offs, scores))
-            state.setTimeoutTimestamp((start + w) // 1000)
+                if close_on_arrival and t >= start + w:
+                    out.append(emit(patient, start, parts, offs, scores))
+                    start, parts, offs, scores = None, [], [], []
+            if start is None:
+                state.remove()
+            else:
+                state.update((start, parts, offs, scores))
+                if not close_on_arrival:
+                    state.setTimeoutTimestamp((start + w) // 1000)
         if out:
             yield pd.DataFrame(out)
 
@@ -83,7 +92,7 @@ def timeout_windows(window_seconds: float = 3.0, with_scores: bool = False,
 
 
 def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, lateness: str | None = "10 seconds",
-                   clock: str = "arrival", with_scores: bool = False) -> DataFrame:
+                   clock: str = "arrival", with_scores: bool = False, close_on_arrival: bool = False) -> DataFrame:
     """Per-patient windows of a stream of valid events, closed by the timer.
 
     ``clock`` is arrival time by default; with ``event_time`` the windows follow
@@ -97,5 +106,6 @@ def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, latenes
               .select("patient_id", clock, "partition", "offset", F.unix_micros(clock).alias("_t"),
                       *(["score"] if with_scores else [])))
     return events.groupBy("patient_id").applyInPandasWithState(
-        timeout_windows(window_seconds, with_scores), OUTCOME_SCHEMA if with_scores else OUTPUT_SCHEMA,
+        timeout_windows(window_seconds, with_scores, close_on_arrival=close_on_arrival),
+        OUTCOME_SCHEMA if with_scores else OUTPUT_SCHEMA,
         STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
