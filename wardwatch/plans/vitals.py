@@ -2,8 +2,9 @@
 
 Each profile is a single aggregation pass over the table that yields one wide
 row, unpivoted afterwards (the unpivot touches one row, not the data).  Exact
-quantiles use ``percentile``, which interpolates at position q(n-1) like the
-usual data-frame libraries do.
+quantiles (interpolated at position q(n-1)) come from
+``operators.quantiles``, which ranks range-partitioned value counts instead of
+merging every distinct value in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch.operators.joins import join_dimension
+from wardwatch.operators.quantiles import exact_quantiles
 from wardwatch.sources import vitals as VS
 
 # The model table: 13 features, then the target.
@@ -54,26 +56,30 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+
+
 def _numeric_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per numeric column: count, mean, sample deviation, min, quartiles, max."""
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    row = df.agg(*aggs)
-    for c in columns:
-        row = (row.withColumn(f"{c}__p25", F.col(f"`{c}__q`")[0]).withColumn(f"{c}__p50", F.col(f"`{c}__q`")[1])
-               .withColumn(f"{c}__p75", F.col(f"`{c}__q`")[2]))
-    return row
+                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    fields = ["count", "mean", "std", "min", "max"]
+    types = {f: ("bigint" if f == "count" else "double") for f in fields}
+    stats = _unpivot_one_row(df.agg(*aggs), columns, fields, types)
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("v"))
+                                        for c in columns])))
+    q = exact_quantiles(long, QUARTILES).select(F.col("key").alias("column"), F.col("q0").alias("p25"),
+                                                F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+    return stats.join(F.broadcast(q), "column", "left")  # one row per column on each side
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     df = VS.read_vitals(spark, data_dir)
-    fields = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    types = {f: ("bigint" if f == "count" else "double") for f in fields}
-    return _unpivot_one_row(_numeric_stats(df, VS.NUMERIC_COLUMNS), VS.NUMERIC_COLUMNS, fields, types)
+    return _numeric_stats(df, VS.NUMERIC_COLUMNS).select(
+        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,11 +240,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Box-plot statistics of ``value`` per ``group``: quartiles, 1.5 IQR whiskers, outliers."""
+    gtype = df.schema[group].dataType
     data = df.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("v"))
-    q = data.groupBy(group).agg(
-        F.count("*").alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    quart = exact_quantiles(data.select(F.col(group).cast("string").alias("key"), "v"), QUARTILES)
+    q = quart.select(F.col("key").cast(gtype).alias(group), "n", F.col("q0").alias("q1"),
+                     F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).withColumn(
         "hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
     j = join_dimension(data, q.select(group, "lo", "hi"), group, "inner")
@@ -270,24 +276,17 @@ def feature_target_pairs(spark: SparkSession, data_dir: str,
 def vitals_profiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: type, row / non-null / null / distinct counts and numeric summary statistics."""
     df = VS.read_vitals(spark, data_dir)
-    numeric = VS.NUMERIC_COLUMNS
-    stats = _numeric_stats(df, numeric)
     counts = df.agg(F.count("*").alias("rows"),
                     *[F.count(F.col(c)).alias(f"{c}__non_null") for c in df.columns],
                     *[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in df.columns])
-    row = counts.crossJoin(stats)  # two one-row aggregates
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    structs = []
-    for c in df.columns:
-        num = c in numeric
-
-        def stat(name, c=c, num=num):
-            return F.col(f"{c}__{name}") if num else F.lit(None).cast("double")
-
-        structs.append(F.struct(
-            F.lit(c).alias("column"), F.lit(types[c]).alias("spark_type"), F.col("rows").alias("rows"),
-            F.col(f"{c}__non_null").alias("non_null"), (F.col("rows") - F.col(f"{c}__non_null")).alias("nulls"),
-            F.col(f"{c}__distinct").alias("distinct"),
-            stat("mean").alias("mean"), stat("std").alias("stddev"), stat("min").alias("min"),
-            stat("p25").alias("p25"), stat("p50").alias("p50"), stat("p75").alias("p75"), stat("max").alias("max")))
-    return row.select(F.inline(F.array(*structs)))
+    structs = [F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("spark_type"), F.col("rows").alias("rows"),
+                        F.col(f"{c}__non_null").alias("non_null"),
+                        (F.col("rows") - F.col(f"{c}__non_null")).alias("nulls"),
+                        F.col(f"{c}__distinct").alias("distinct")) for c in df.columns]
+    per_column = counts.select(F.inline(F.array(*structs)))
+    stats = _numeric_stats(df, VS.NUMERIC_COLUMNS).select(
+        "column", "mean", F.col("std").alias("stddev"), "min", "p25", "p50", "p75", "max")
+    return per_column.join(F.broadcast(stats), "column", "left").select(  # 17 and 14 rows
+        "column", "spark_type", "rows", "non_null", "nulls", "distinct",
+        "mean", "stddev", "min", "p25", "p50", "p75", "max")
