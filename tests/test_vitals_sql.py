@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from wardwatch.plans import replay, vitals
-from wardwatch.plans.sql import oracle_queries
+from wardwatch.plans.sql import sql_statements
 
 MODULES = [vitals, replay]
 
@@ -40,14 +40,14 @@ def assert_same_bag(got, expect):
         assert len(g) == len(e) and all(same(x, y) for x, y in zip(g, e)), (g, e)
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd_dir"])
 def test_query_matches_sql(spark, request, name, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     fn = next(getattr(m, name) for m in MODULES if hasattr(m, name))
     df = fn(spark, folder)
     con = duck(folder)
-    rel = con.execute(oracle_queries()[name])
+    rel = con.execute(sql_statements()[name])
     cols = [d[0] for d in rel.description]
     expect = rel.fetchall()
     assert df.columns == cols

@@ -58,7 +58,7 @@ def resolve_fields(entries: Column, fields: list[str], raw_keys: dict[str, str]
 
     Returns a struct with one variant per field (null when absent) plus, for
     each exact source key in ``raw_keys``, its last value and a presence flag.
-    A single ``aggregate`` replaces one filter-and-pick per field reference.
+    A single ``aggregate`` replaces one filter-and-pick per field lookup.
     """
     raw_keys = raw_keys or {}
     null_v = F.lit(None).cast("variant")

@@ -9,6 +9,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     folder = resources.files(__name__)
     return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
