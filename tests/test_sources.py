@@ -25,3 +25,28 @@ def test_csv_read_by_name(spark, sf0001):
 def test_replayed_ids_unique(spark, sf0001):
     ev = R.csv_to_event(spark, sf0001)
     assert ev.select("message_id").distinct().count() == ev.count() == VS.read_vitals(spark, sf0001).count()
+
+
+def test_spread_only_when_scan_is_narrow(spark):
+    from wardwatch.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    spreaded = spread(narrow, "id")
+    assert spreaded.rdd.getNumPartitions() == cores and spreaded.count() == 1000
+
+
+def test_dimension_join_with_and_without_broadcast(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from wardwatch.operators.joins import join_dimension
+
+    facts = spark.range(200).select((F.col("id") % 7).alias("k"), "id")
+    dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    small = join_dimension(facts, dim, "k", "left")
+    large = join_dimension(facts, dim, "k", "left", max_broadcast_rows=2)
+    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
