@@ -44,6 +44,8 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    """The small copy with nulls, repeated rows and repeated keys, beside the scale folders."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        data_dir("odd")) else data_dir("odd")
+    """The small copy with nulls, repeated rows and repeated keys (``odd`` beside the scale folders)."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables in TEST_DATA_DIR")
+    return folder
