@@ -74,3 +74,20 @@ def test_inference_result_laws(spark, sf0001):
     res = I.inference_result(spark, sf0001)
     assert res.filter("size(predictions) != batch_size OR batch_size != events_count").count() == 0
     assert res.filter("exists(predictions, p -> p.anomaly != (p.score > 0.5))").count() == 0
+
+
+def test_multi_output_model_file_refused_at_load(spark, sf0001, scratch_dir):
+    import io
+
+    tensors = S.load_network(spark, sf0001).tensors()
+    tensors["fc3.weight"] = np.vstack([tensors["fc3.weight"], tensors["fc3.weight"]])
+    tensors["fc3.bias"] = np.concatenate([tensors["fc3.bias"], tensors["fc3.bias"]])
+    buf = io.BytesIO()
+    np.savez(buf, **tensors)
+    path = f"{scratch_dir}/two_outputs.npz"
+    with open(path, "wb") as fh:
+        fh.write(buf.getvalue())
+    with pytest.raises(ValueError, match="outputs"):
+        S.read_model_file(spark, path)
+    with pytest.raises(ValueError, match="outputs"):
+        I.score_custom_model(spark, sf0001, path, fallback=True)
