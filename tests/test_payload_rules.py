@@ -162,3 +162,18 @@ def test_event_json_round_trip(spark, folder):
     assert "partition" not in ev and all(v is not None for v in ev.values())
     sink = rows_by(V.keyed_stream_sink(spark, folder), "source_offset")
     assert sink[10]["key"] == "P001" and sink[10]["topic"] == "validated_data"
+
+
+def test_redelivery_keeps_first_arrival(spark):
+    # made-up deliveries: one payload sent three times, one without an id, one repeated at the same offset
+    p = {"message_id": "dup-1", "patient_id": "P9", "timestamp": "2026-01-01T00:00:00", "heart_rate": 70}
+    rows = [
+        ("P9", json.dumps(p), 1, 5, 100.5), ("P9", json.dumps(p), 0, 9, 100.2), ("P9", json.dumps(p), 0, 7, 100.2),
+        ("P9", json.dumps({**p, "message_id": None}), 2, 1, 99.0),
+        ("P9", json.dumps({**p, "message_id": "solo"}), 3, 4, 98.0), ("P9", json.dumps({**p, "message_id": "solo"}), 3, 4, 98.0),
+    ]
+    folder = topic_folder(spark, "sensor_raw_messages", rows, "sensor_raw")
+    got = {(r["partition"], r["offset"]): r.asDict() for r in V.dedupe_redelivered_messages(spark, folder).collect()}
+    assert got == {(0, 7): {"partition": 0, "offset": 7, "message_id": "dup-1", "duplicates": 2},
+                   (2, 1): {"partition": 2, "offset": 1, "message_id": None, "duplicates": 0},
+                   (3, 4): {"partition": 3, "offset": 4, "message_id": "solo", "duplicates": 0}}
