@@ -52,3 +52,20 @@ def test_vitals_to_events(spark, sf001):
             assert r["respiratory_rate"] == math.trunc(r["heart_rate"] / 4.5)
         else:
             assert r["respiratory_rate"] is None
+
+
+def test_event_json_parses_back_to_the_event(spark, sf0001):
+    import json
+
+    from wardwatch.plans import validation as V
+
+    clock = F.lit("2030-01-01 00:00:00").cast("timestamp")
+    events = {(r["partition"], r["offset"]): r.asDict() for r in
+              V.enriched_valid(V.raw_messages(spark, sf0001), clock).select(
+                  "partition", "offset", *V.EVENT_JSON_FIELDS).collect()}
+    encoded = V.event_json_encode(spark, sf0001, clock).collect()
+    assert len(encoded) == len(events)
+    for r in encoded:
+        ev = events[(r["partition"], r["offset"])]
+        back = json.loads(r["value"])
+        assert back == {k: v for k, v in ev.items() if k not in ("partition", "offset") and v is not None}
