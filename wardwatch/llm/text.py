@@ -113,29 +113,37 @@ def totals(owner: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(owner, weights=weights, minlength=texts)
 
 
-def text_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The batch's texts as bytes, a null as an empty text, in chunks of about CHUNK_BYTES."""
+def text_chunks(texts: pa.Array, *more: pa.Array) -> Iterator[list[list]]:
+    """The batch's texts as bytes, a null as an empty text, and the rows of ``more``, in chunks of about CHUNK_BYTES."""
     read = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64).cumsum()
     cuts = (np.flatnonzero(np.diff(read // CHUNK_BYTES)) + 1).tolist()
     for start, stop in zip([0, *cuts], [*cuts, len(texts)], strict=True):
         if stop > start:
-            yield [text or b"" for text in texts[start:stop].to_pylist()]
+            yield [[text or b"" for text in texts[start:stop].to_pylist()], *(x[start:stop].to_pylist() for x in more)]
 
 
-def measure_texts(text: Column, schema: str, reader: Callable[[], Callable[[list[bytes]], list]]) -> Column:
+def measure_texts(text: Column, schema: str, reader: Callable[[], Callable[..., list]], *more: Column) -> Column:
     """A struct column of ``schema`` measured on whole texts.
 
     ``reader()`` runs once per task and gives the function that turns a list of
-    texts into one array per field.
+    texts, and a list of values for each column of ``more``, into one array per field.
     """
     fields = to_arrow_schema(T.StructType.fromDDL(schema))
 
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def measured(read: Callable[..., list], columns: tuple[pa.Array, ...]) -> pa.Array:
+        parts = [pa.StructArray.from_arrays(
+            [pa.array(values, field.type) for values, field in zip(read(*chunk), fields, strict=True)],
+            fields=list(fields)) for chunk in text_chunks(*columns)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(fields)))
+
+    def measure_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         read = reader()
         for texts in batches:
-            parts = [pa.StructArray.from_arrays(
-                [pa.array(values, field.type) for values, field in zip(read(chunk), fields, strict=True)],
-                fields=list(fields)) for chunk in text_chunks(texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(list(fields)))
+            yield measured(read, (texts,))
+
+    def measure_more(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        read = reader()
+        for columns in batches:
+            yield measured(read, columns)
 
-    return F.arrow_udf(measure, schema)(text.cast("binary"))
+    return F.arrow_udf(measure_more if more else measure_one, schema)(text.cast("binary"), *more)
