@@ -31,7 +31,8 @@ def _row_key() -> Column:
 
 def _again(runs: DataFrame) -> DataFrame:
     """The runs whose name occurs more than once."""
-    twice = runs.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name")
+    # written first: a join against an aggregate in the same stage could not split a frequent line
+    twice = cut_lineage(runs.groupBy("name").agg(F.count("*").alias("n")).filter("n > 1").select("name"))
     return runs.join(twice, "name").select("key", "i", "place", "name", "words")
 
 

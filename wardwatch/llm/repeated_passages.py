@@ -129,7 +129,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Word ranges inside repeated windows: ``(key, spans)`` for the rows of ``docs`` that have any."""
     runs = _with_runs(docs)
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
-    anchors = anchors.filter("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("varied"))
+    # written first: a join against an aggregate in the same stage could not split a frequent anchor
+    anchors = cut_lineage(anchors.filter("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("varied")))
     again = cut_lineage(runs.join(anchors, "anchor"))
     contents = cut_lineage(again.groupBy("anchor", "content", "windows", "varied").agg(
         F.count("*").alias("n"), F.min("key").alias("key"), F.min_by("start", "key").alias("start")))
