@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithm of the graph.  Only counts reach the driver.  Edges with a null end
     are ignored, and an edge from a node to itself gives that node its own label.
     """
-    edges = edges.select("a", "b").dropna()
+    edges = cut_lineage(edges.select("a", "b").dropna())
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component"))
     edges = cut_lineage(edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     while not edges.isEmpty():

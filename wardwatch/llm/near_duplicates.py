@@ -95,10 +95,11 @@ def _fingerprint_reader():
 def _set_reader():
     vocabulary = Vocabulary(hash=("Q", word_hash))
 
-    def measure(texts: list[bytes]) -> list:
+    def measure(texts: list[bytes], classes: list[int]) -> list:
+        """The texts' sets; empty where a text is not of the class that its id was looked up for."""
         shingles, owner = _shingles(vocabulary, texts)
         sets = np.split(shingles, np.searchsorted(owner, np.arange(1, len(texts))))
-        return [[_class_name(s) for s in sets], [s.view(np.int64) for s in sets]]
+        return [[(s if _class_name(s) == wanted else s[:0]).view(np.int64) for s, wanted in zip(sets, classes, strict=True)]]
 
     return measure
 
@@ -155,8 +156,8 @@ def _confirmed_links(sets: DataFrame) -> DataFrame:
     size_class = F.floor(F.log("n_shingles") / step).cast("int")
     spread = sets.select("a", "candidates", "n_shingles", F.explode(F.array(size_class, size_class + 1)).alias("size_class"))
     parts = spread.groupBy("candidates", "size_class").agg(F.sum("n_shingles").alias("held"), F.count("*").alias("classes"))
-    parts = parts.filter("classes > 1").select("candidates", "size_class", F.ceil(F.greatest(
-        F.col("held") / BLOCK_SHINGLES, F.col("classes") / BLOCK_CLASSES)).cast("int").alias("parts"))
+    parts = cut_lineage(parts.filter("classes > 1").select("candidates", "size_class", F.ceil(F.greatest(
+        F.col("held") / BLOCK_SHINGLES, F.col("classes") / BLOCK_CLASSES)).cast("int").alias("parts")))
     own = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")
     blocks = spread.join(parts, ["candidates", "size_class"]).withColumn("own", own).select(
         "a", "candidates", "size_class", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
@@ -188,8 +189,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared = classes.select("a", "example").join(candidates, F.col("a") == F.col("node")).select(
         "a", "example", F.col("component").alias("candidates"))
     texts = docs.select(F.col("doc_id").alias("example"), "text").join(compared, "example")
-    sets = texts.select("a", "candidates", measure_texts(F.col("text"), "name long, shingles array<long>", _set_reader).alias("s"))
-    sets = cut_lineage(sets.filter("s.name = a").select("a", "candidates", "s.shingles", F.size("s.shingles").alias("n_shingles")))
+    sets = texts.select("a", "candidates", measure_texts(
+        F.col("text"), "shingles array<long>", _set_reader, F.col("a")).shingles.alias("shingles"))
+    sets = cut_lineage(sets.select("*", F.size("shingles").alias("n_shingles"))).filter("n_shingles > 0")
     groups = connected_components(_confirmed_links(sets))
     labelled = filled.select("doc_id", "n_shingles", "a").join(groups, F.col("a") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "a").alias("component"))
