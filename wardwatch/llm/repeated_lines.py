@@ -96,7 +96,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     lines = docs.select(_row_key().alias("key"), "doc_id", F.posexplode(_lines(F.col("text"))).alias("i", "line"))
     lines = lines.select("key", "i", place.alias("place"), F.xxhash64("line").alias("name"),
                          F.regexp_count("line", F.lit(WORD)).cast("long").alias("words"))
-    copies = later_copies(lines.filter("words > 0"), min_words)
+    copies = later_copies(cut_lineage(lines.filter("words > 0")), min_words)
     spans = copies.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("copied_spans")).withColumnRenamed("key", "copied_key")
     rows = docs.join(spans, _row_key() == F.col("copied_key"), "left")
     kept = F.filter(_lines(F.col("text")), lambda _, i: ~F.exists("copied_spans", lambda s: (s.start <= i) & (i < s.stop)))
