@@ -37,15 +37,22 @@ STATUS_NULL, STATUS_OBJECT, STATUS_NOT_OBJECT, STATUS_MALFORMED = (
 
 
 def parse_payload(value: Column) -> Column:
-    """``map<string, variant>`` of a JSON object text; null for anything else."""
-    return F.from_json(value, PAYLOAD_TYPE)
+    """``map<string, variant>`` of a JSON object text; null for anything else.
+
+    The text is read as the only element of an array, so that single-quoted keys
+    and anything after the object make it malformed.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{PAYLOAD_TYPE}>", {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(listed), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0)))), F.lit(0))
 
 
 def decode_status(value: Column, parsed: Column) -> Column:
     """'null', 'object', 'not_object' (valid JSON of another kind) or 'malformed'."""
+    listed = F.concat(F.lit("["), value, F.lit("]"))
     return (F.when(value.isNull(), F.lit(STATUS_NULL))
             .when(parsed.isNotNull(), F.lit(STATUS_OBJECT))
-            .when(F.try_parse_json(value).isNotNull() | F.json_array_length(value).isNotNull(),
+            .when((F.json_array_length(listed) == 1)
+                  & (F.try_parse_json(listed).isNotNull() | F.json_array_length(value).isNotNull()),
                   F.lit(STATUS_NOT_OBJECT))
             .otherwise(F.lit(STATUS_MALFORMED)))
 

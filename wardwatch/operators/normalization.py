@@ -140,7 +140,7 @@ def winning_fields(entries: Column) -> Column:
         F.transform(entries, lambda x, i: F.struct(x["field"].alias("field"), x["source_key"].alias("source_key"),
                                                    i.alias("pos"))),
         # keep an entry only if no later entry has the same field
-        lambda x: ~F.exists(F.slice(entries, x["pos"] + 2, F.lit(1 << 20)), lambda y: y["field"] == x["field"]))
+        lambda x: ~F.exists(F.slice(entries, x["pos"] + 2, F.size(entries)), lambda y: y["field"] == x["field"]))
 
 
 def field_rows(decoded: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def activity_level(hr: Column) -> Column:
 
 def respiratory_rate(rate: Column, hr: Column) -> Column:
     """The rate truncated toward zero, else heart rate / 4.5 truncated."""
-    return F.coalesce(rate.cast("int"), (hr / F.lit(RESPIRATORY_FALLBACK_DIVISOR)).cast("int"))
+    return F.coalesce(rate.try_cast("int"), (hr / F.lit(RESPIRATORY_FALLBACK_DIVISOR)).try_cast("int"))
 
 
 def roster_number(roster_id: Column) -> Column:
@@ -72,8 +72,8 @@ def to_events(vitals: DataFrame, patient: Column | None = None, clock: Column |
         pid.alias("patient_id"),
         event_timestamp(F.col("timestamp"), clock).alias("timestamp"),
         hr.alias("heart_rate"),
-        F.col("systolic_blood_pressure").cast("int").alias("blood_pressure_systolic"),
-        F.col("diastolic_blood_pressure").cast("int").alias("blood_pressure_diastolic"),
+        F.col("systolic_blood_pressure").try_cast("int").alias("blood_pressure_systolic"),
+        F.col("diastolic_blood_pressure").try_cast("int").alias("blood_pressure_diastolic"),
         F.col("body_temperature").alias("temperature"),
         F.col("oxygen_saturation").alias("oxygen_saturation"),
         respiratory_rate(F.col("respiratory_rate"), hr).alias("respiratory_rate"),

@@ -179,7 +179,7 @@ def features_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table(VS.read_vitals(spark, data_dir))
 
 
-PAIR_STATS_SCHEMA = "k int, n double, s double, q double, p double"
+PAIR_STATS_SCHEMA = "k int, n double, s double, q double, p double, least double, most double"
 
 
 def pair_statistics(batches, columns: list[str], means: list[float]):
@@ -187,12 +187,17 @@ def pair_statistics(batches, columns: list[str], means: list[float]):
 
     With C the mean-centred values (0 where missing) and M the presence mask,
     for every ordered pair (a, b): n = (M'M)[a,b], s = (C'M)[a,b] (sum of a where
-    b is present), q = (C^2'M)[a,b] and p = (C'C)[a,b].  Four small matrix
-    products per batch; the output is one row per pair.
+    b is present), q = (C^2'M)[a,b] and p = (C'C)[a,b], and the extremes of a
+    where b is present.  The output is one row per pair.
     """
     import numpy as np
     import pandas as pd
 
+    def extreme(x, present, of):
+        """Per pair (a, b), the smallest or largest a where b is present; NaN if there is none."""
+        return np.stack([of.reduce(np.where(present[:, [b]], x, np.nan), axis=0, initial=np.nan)
+                         for b in range(len(columns))], axis=1)
+
     mu = np.asarray(means, dtype=np.float64)
     k = len(columns)
     for pdf in batches:
@@ -202,7 +207,8 @@ def pair_statistics(batches, columns: list[str], means: list[float]):
         c = np.where(present, x - mu, 0.0)
         yield pd.DataFrame({"k": np.arange(k * k, dtype=np.int32),
                             "n": (m.T @ m).ravel(), "s": (c.T @ m).ravel(),
-                            "q": ((c * c).T @ m).ravel(), "p": (c.T @ c).ravel()})
+                            "q": ((c * c).T @ m).ravel(), "p": (c.T @ c).ravel(),
+                            "least": extreme(x, present, np.fmin).ravel(), "most": extreme(x, present, np.fmax).ravel()})
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,18 +225,20 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     means = x.agg(*[F.avg(c).alias(c) for c in cols]).first()
     mu = [float(means[c] or 0.0) for c in cols]
     sums = (x.mapInPandas(lambda it: pair_statistics(it, cols, mu), PAIR_STATS_SCHEMA)
-            .groupBy("k").agg(*[F.sum(v).alias(v) for v in ("n", "s", "q", "p")]))
+            .groupBy("k").agg(*[F.sum(v).alias(v) for v in ("n", "s", "q", "p")],
+                              F.min(F.nanvl("least", F.lit(None))).alias("least"),
+                              F.max(F.nanvl("most", F.lit(None))).alias("most")))
     k = len(cols)
     ab = sums.select((F.col("k") / k).cast("int").alias("i"), (F.col("k") % k).alias("j"), "n",
-                     F.col("s").alias("s_a"), F.col("q").alias("q_a"), "p")
+                     F.col("s").alias("s_a"), F.col("q").alias("q_a"), "p", (F.col("least") < F.col("most")).alias("varies_a"))
     ba = sums.select((F.col("k") % k).alias("i"), (F.col("k") / k).cast("int").alias("j"),
-                     F.col("s").alias("s_b"), F.col("q").alias("q_b"))
+                     F.col("s").alias("s_b"), F.col("q").alias("q_b"), (F.col("least") < F.col("most")).alias("varies_b"))
     j = ab.join(F.broadcast(ba), ["i", "j"])  # 196 rows on each side
     n = F.col("n")
     vaa = F.col("q_a") - F.col("s_a") * F.col("s_a") / n
     vbb = F.col("q_b") - F.col("s_b") * F.col("s_b") / n
     cab = F.col("p") - F.col("s_a") * F.col("s_b") / n
-    ok = (n >= 2) & (vaa > 0) & (vbb > 0)
+    ok = (n >= 2) & F.col("varies_a") & F.col("varies_b") & (vaa > 0) & (vbb > 0)
     r = F.when(F.col("i") == F.col("j"), F.when(ok, F.lit(1.0))).otherwise(
         F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cab / F.sqrt(vaa * vbb)))))
     names = F.array(*[F.lit(c) for c in cols])

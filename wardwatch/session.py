@@ -47,11 +47,13 @@ def build_session(master: str = "local[*]", app_name: str = "wardwatch",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for lineage cuts and saved models.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one, else the
-    session's table warehouse (``spark.sql.warehouse.dir``), which every
-    executor can reach as well.  It is never a guessed local folder.
+    This is ``spark.checkpoint.dir``, or the session's checkpoint folder.  Only a
+    local session, whose tasks share one machine, may go without: it uses its table
+    warehouse.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path
