@@ -163,7 +163,7 @@ def test_monitoring_stream_equals_batch(spark, sf0001, split_topic):
 def test_close_on_arrival_stream(spark, sf0001):
     from wardwatch.streaming.state import stream_windows
 
-    rows = [("A", x * 1_000_000, i) for i, x in enumerate([1, 3, 5, 7, 9, 20])]
+    rows = [("A", x * 1_000_000, i) for i, x in enumerate([1, 3, 5, 7, 9, 20])] + [("B", 60_000_000, 9)]
     folder = tempfile.mkdtemp(prefix="wardwatch-w1-")
     (spark.createDataFrame(rows, "patient_id string, micros long, offset long")
      .select("patient_id", F.timestamp_micros("micros").alias("arrival"), F.lit(0).alias("partition"), "offset")
@@ -187,3 +187,47 @@ def test_analyzer_stream_observes_counts(spark, sf0001):
                if p.get("observedMetrics", {}).get("batch_anomaly_counts")]
     archived = spark.read.parquet(os.path.join(out, "storage_event")).count()
     assert sum(m["batches"] for m in metrics) == archived
+
+
+def test_windows_follow_the_clock_across_micro_batches(spark):
+    """Made-up events that are read in another order than they happened fall into the windows of their times."""
+    from wardwatch.streaming.state import stream_windows
+
+    folder = tempfile.mkdtemp(prefix="wardwatch-order-")
+    schema = "patient_id string, arrival timestamp, partition int, offset long"
+    for i, seconds in enumerate([[10, 12], [8, 11], [100]]):
+        rows = [("A", s * 1_000_000, s) for s in seconds]
+        (spark.createDataFrame(rows, "patient_id string, micros long, offset long").coalesce(1)
+         .select("patient_id", F.timestamp_micros("micros").alias("arrival"), F.lit(0).alias("partition"), "offset")
+         .write.parquet(os.path.join(folder, f"in/{i}")))
+        for name in os.listdir(os.path.join(folder, f"in/{i}")):
+            os.utime(os.path.join(folder, f"in/{i}", name), (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "in/*"))
+    (stream_windows(src).writeStream.format("memory").queryName("order_test").outputMode("append")
+     .trigger(availableNow=True).option("checkpointLocation", os.path.join(folder, "ck")).start().awaitTermination())
+    got = [[e["offset"] for e in r["events"]] for r in spark.table("order_test").orderBy("window_start").collect()]
+    assert got == [[8, 10], [11, 12]]
+
+
+def test_validation_keeps_late_arrivals_and_recovers_a_replayed_batch(spark, sf0001):
+    """A topic read in offset order has old arrivals late; the last micro-batch is then run again."""
+    table = pq.read_table(os.path.join(sf0001, "sensor_raw_messages.parquet")).sort_by("offset")
+    live, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("wardwatch-live-", "wardwatch-out-", "wardwatch-ck-"))
+    third = table.num_rows // 3 + 1
+    for i in range(3):
+        path = os.path.join(live, f"part-{i}.parquet")
+        pq.write_table(table.slice(i * third, third), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+    def run(checkpoint):
+        jobs.start_validation(spark, sources.file_topic(spark, live, 1), out, checkpoint).awaitTermination()
+        return spark.read.parquet(os.path.join(out, "validated_events")).count()
+
+    expected = V.process_events(spark, sf0001).count()
+    assert run(ckpt) == expected
+    # a copy of the checkpoint as it is after a crash between the last write and its commit
+    crashed = os.path.join(tempfile.mkdtemp(prefix="wardwatch-ck-"), "copy")
+    last = max((f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()), key=int)
+    shutil.copytree(ckpt, crashed, ignore=lambda d, names: [
+        n for n in names if os.path.basename(d) == "commits" and n.strip(".").split(".")[0] == last])
+    assert run(crashed) == expected

@@ -29,7 +29,7 @@ VALIDATED_COLUMNS = [
 EVENT_JSON_FIELDS = [
     "message_id", "patient_id", "timestamp", "heart_rate", "blood_pressure_systolic",
     "blood_pressure_diastolic", "temperature", "oxygen_saturation", "respiratory_rate",
-    "activity_level", "hrv", "bmi", "processed_at",
+    "activity_level", "hrv", "bmi", "age", "weight_kg", "height_m", "processed_at",
 ]
 
 

@@ -1,10 +1,10 @@
 """Stateful per-patient windows for streams (``applyInPandasWithState``).
 
-The state of a patient is its open window: start time and the (partition,
-offset) of its events.  It holds at most one window of one patient.  Events
-are processed in arrival order within a micro-batch; a window closes when an
-event at or after ``start + W`` arrives, or when the watermark passes
-``start + W`` (event-time timeout), and its state is removed then.
+The state of a patient is its events that no closed window holds yet, in the
+order of the clock.  A window is cut only when the watermark has passed its end,
+so events that come late or in another order, in whatever micro-batch, still fall
+into the window where they belong.  The state spans the allowed lateness and one
+window; an event beyond the lateness is dropped by the watermark.
 """
 
 from __future__ import annotations
@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-OUTPUT_SCHEMA = "patient_id string, window_start timestamp, batch_size int, events array<struct<partition:int,offset:bigint>>"
-STATE_SCHEMA = "start long, partitions array<int>, offsets array<long>, scores array<double>"
+OUTPUT_SCHEMA = "patient_id string, window_start timestamp, batch_size int, events array<struct<partition:int,offset:bigint>>, records array<string>"
+STATE_SCHEMA = "times array<long>, partitions array<int>, offsets array<long>, scores array<double>, records array<string>"
 OUTCOME_SCHEMA = ("patient_id string, window_start timestamp, batch_size int, flagged int, anomaly_count int, "
                   "max_score double, has_anomaly boolean, alerted boolean, "
                   "events array<struct<partition:int,offset:bigint>>")
 
 
-def _window_row(patient: str, start_us: int, parts: list, offs: list, scores: list | None,
-                anomaly: float, critical: float) -> dict:
+def _window_row(patient: str, start_us: int, parts, offs, scores, records, anomaly: float, critical: float) -> dict:
     row = {"patient_id": patient, "window_start": pd.Timestamp(start_us, unit="us"),
            "batch_size": len(parts),
            "events": [{"partition": int(p), "offset": int(o)} for p, o in zip(parts, offs)]}
-    if scores is not None:
+    if scores is None:
+        row["records"] = list(records)
+    else:
         sc = np.asarray(scores, dtype=np.float64)
         flagged = sc > anomaly
         row.update(flagged=int(flagged.sum()), anomaly_count=int((flagged & (sc >= critical)).sum()),
@@ -41,50 +42,42 @@ def timeout_windows(window_seconds: float = 3.0, with_scores: bool = False,
     """State function cutting windows closed by the timer at start + W.
 
     With ``close_on_arrival`` the first event at or after start + W joins the
-    window and closes it instead, and no timer is set: the window waits for
-    that event.  With ``with_scores`` the events carry a ``score`` and each
+    window and closes it instead, and the window waits for that event.  With ``with_scores`` the events carry a ``score`` and each
     emitted window reports its flagged and critical counts and highest score.
     """
     w = int(round(window_seconds * 1_000_000))
 
-    def emit(patient, start, parts, offs, scores):
-        return _window_row(patient, start, parts, offs, scores if with_scores else None, anomaly, critical)
-
     def fn(key, batches, state):
-        patient = key[0]
-        out = []
-        if state.hasTimedOut:
-            start, parts, offs, scores = state.get
+        held = [np.array(column) for column in state.get] if state.exists else [np.zeros(0)] * 5
+        new = pd.concat(list(batches), ignore_index=True) if not state.hasTimedOut else None
+        if new is not None:
+            columns = [new["_t"], new["partition"], new["offset"],
+                       new["score"] if with_scores else np.zeros(len(new)), new["event"]]
+            held = [np.concatenate([old, np.asarray(more)]) if len(old) else np.asarray(more)
+                    for old, more in zip(held, columns)]
+            order = np.lexsort((held[1].astype(np.int64), held[2].astype(np.int64), held[0].astype(np.int64)))
+            held = [column[order] for column in held]
+        times, known, out, first = held[0].astype(np.int64), state.getCurrentWatermarkMs() * 1000, [], 0
+        closes = None
+        while first < len(times):
+            # the window ends before the first event at or after its start + W, or with that event
+            stop = int(np.searchsorted(times, times[first] + w))
+            if close_on_arrival:
+                closes = times[stop] if stop < len(times) else None
+                stop += 1
+            else:
+                closes = times[first] + w
+            if closes is None or known < closes:     # an earlier event may still come
+                break
+            out.append(_window_row(key[0], int(times[first]), *(column[first:stop] for column in held[1:3]),
+                                   held[3][first:stop] if with_scores else None, held[4][first:stop], anomaly, critical))
+            first = stop
+        if first == len(times):
             state.remove()
-            out.append(emit(patient, start, list(parts), list(offs), list(scores or [])))
         else:
-            pdf = pd.concat(list(batches), ignore_index=True)
-            pdf = pdf.sort_values(["_t", "offset", "partition"], kind="mergesort")
-            if state.exists:
-                start, parts, offs, scores = state.get
-                parts, offs, scores = list(parts), list(offs), list(scores or [])
-            else:
-                start, parts, offs, scores = None, [], [], []
-            values = pdf["score"].to_numpy(np.float64) if with_scores else np.zeros(len(pdf))
-            for t, p, o, v in zip(pdf["_t"].to_numpy(np.int64), pdf["partition"].to_numpy(),
-                                  pdf["offset"].to_numpy(), values):
-                if not close_on_arrival and start is not None and t >= start + w:
-                    out.append(emit(patient, start, parts, offs, scores))
-                    start, parts, offs, scores = None, [], [], []
-                if start is None:
-                    start = int(t)
-                parts.append(int(p))
-                offs.append(int(o))
-                scores.append(float(v))
-                if close_on_arrival and t >= start + w:
-                    out.append(emit(patient, start, parts, offs, scores))
-                    start, parts, offs, scores = None, [], [], []
-            if start is None:
-                state.remove()
-            else:
-                state.update((start, parts, offs, scores))
-                if not close_on_arrival:
-                    state.setTimeoutTimestamp((start + w) // 1000)
+            state.update(tuple(column[first:].tolist() for column in held))
+            if closes is not None:
+                state.setTimeoutTimestamp(int(closes) // 1000 + 1)
         if out:
             yield pd.DataFrame(out)
 
@@ -104,6 +97,7 @@ def stream_windows(valid_events: DataFrame, window_seconds: float = 3.0, latenes
         events = events.withWatermark(clock, lateness)
     events = (events
               .select("patient_id", clock, "partition", "offset", F.unix_micros(clock).alias("_t"),
+                      (F.col("event") if "event" in events.columns else F.lit(None).cast("string")).alias("event"),
                       *(["score"] if with_scores else [])))
     return events.groupBy("patient_id").applyInPandasWithState(
         timeout_windows(window_seconds, with_scores, close_on_arrival=close_on_arrival),
