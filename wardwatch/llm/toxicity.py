@@ -12,6 +12,7 @@ import re
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,10 @@ def _lexicons(term: np.ndarray, y: np.ndarray, of: np.ndarray) -> list[np.ndarra
 
 
 def _votes(term: np.ndarray, of: np.ndarray, rows: int, lexicons: list[np.ndarray]) -> np.ndarray:
-    votes = np.zeros((rows, len(lexicons)))
+    held = np.zeros(TERMS, bool)
+    held[np.concatenate(lexicons)] = True
+    held = held[term]
+    term, of, votes = term[held], of[held], np.zeros((rows, len(lexicons)))
     for j, lexicon in enumerate(lexicons):
         votes[of[np.isin(term, lexicon)], j] = 1
     return votes
@@ -142,11 +146,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic",
         return measure
 
     rows = labelled_sample(docs, labels, label, max_rows).select(
-        measure_texts(F.col("text"), "terms array<int>", reader).terms.alias("terms"), "y").toPandas()
-    y = rows.y.to_numpy(float)
-    if not len(rows) or y.min() == y.max():
-        return LinearModel(8.0 * (y.mean() - 0.5) if len(rows) else 0.0, np.zeros(TERMS))
-    of, term = np.repeat(np.arange(len(rows)), rows.terms.map(len)), np.concatenate(rows.terms.to_list()).astype(np.int64)
+        measure_texts(F.col("text"), "terms array<int>", reader).terms.alias("terms"), "y").toArrow()
+    y = rows["y"].to_numpy().astype(float)
+    if not len(y) or y.min() == y.max():
+        return LinearModel(8.0 * (y.mean() - 0.5) if len(y) else 0.0, np.zeros(TERMS))
+    lists = rows["terms"].combine_chunks()
+    term, of = lists.flatten().to_numpy(), np.repeat(np.arange(len(y), dtype=np.int32), pc.list_value_length(lists).to_numpy())
     votes = _votes(term, of, len(y), _lexicons(term, y, of))
     return _fit_linear(term, of, likely_labels(votes, y.mean()))
 
