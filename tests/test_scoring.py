@@ -91,3 +91,12 @@ def test_multi_output_model_file_refused_at_load(spark, sf0001, scratch_dir):
         S.read_model_file(spark, path)
     with pytest.raises(ValueError, match="outputs"):
         I.score_custom_model(spark, sf0001, path, fallback=True)
+
+
+def test_unreadable_model_file_falls_back_on_request(spark, sf0001, scratch_dir):
+    path = f"{scratch_dir}/broken.npz"
+    with open(path, "wb") as fh:
+        fh.write(b"not a model")  # deliberately corrupted
+    with pytest.raises(Exception):
+        I.score_custom_model(spark, sf0001, path)
+    assert I.score_custom_model(spark, sf0001, path, fallback=True).filter("used_fallback").count() > 0

@@ -44,3 +44,12 @@ def test_text_after_an_object_is_malformed(spark, folder):
     status = {i: row["status"] for i, row in rows_by(V.sensor_stream_decode(spark, folder), "offset").items()}
     assert [status[i] for i in range(10)] == ["object", "object", "object", "malformed", "malformed", "malformed",
                                               "not_object", "malformed", "malformed", "null"]
+
+
+def test_a_rate_that_is_no_number_falls_back_to_heart_rate(spark):
+    from pyspark.sql import functions as F
+
+    from wardwatch.plans import replay
+
+    row = spark.range(1).select(replay.respiratory_rate(F.lit(float("nan")), F.lit(90.0)).alias("rate")).first()
+    assert row.rate == 20

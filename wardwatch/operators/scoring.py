@@ -38,6 +38,10 @@ MAX_MODEL_BYTES = 256 * 1024 * 1024
 PREDICTION_TYPE = "struct<anomaly:boolean,score:double,risk_level:string>"
 
 
+class UnsupportedModelError(ValueError):
+    """A readable model that cannot score events; no fallback replaces it."""
+
+
 @dataclass(frozen=True)
 class DenseNetwork:
     """A stack of dense layers: ReLU between layers, sigmoid at the end."""
@@ -54,7 +58,7 @@ class DenseNetwork:
             if w_out.shape[1] != w_in.shape[0]:
                 raise ValueError("layer shapes do not chain")
         if self.weights[-1].shape[0] != 1:
-            raise ValueError(f"network has {self.weights[-1].shape[0]} outputs; only single-output models score events")
+            raise UnsupportedModelError(f"network has {self.weights[-1].shape[0]} outputs; only single-output models score events")
 
     def score(self, x: np.ndarray) -> np.ndarray:
         h = np.asarray(x, dtype=np.float64)

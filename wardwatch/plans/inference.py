@@ -86,6 +86,8 @@ def score_custom_model(spark: SparkSession, data_dir: str, model_path: str | Non
         if model_path is None:
             raise FileNotFoundError("no model path given")
         network = S.read_model_file(spark, model_path)
+    except S.UnsupportedModelError:
+        raise
     except Exception:
         if not fallback:
             raise
