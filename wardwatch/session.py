@@ -19,6 +19,8 @@ JOB_CONF = {
     # post-shuffle partitions of about 128 MB: large enough to amortize tasks, small enough to sort in memory
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
 }
+# Shuffle files go as soon as their query has ended, rather than when memory is next collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Set when the session starts: checkpoint files a job wrote are removed once nothing refers to them.
 STARTUP_CONF = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
@@ -64,6 +66,7 @@ def cut_lineage(df):
 
     Used where one intermediate result feeds several later passes, so it is
     computed once and a lost executor does not force recomputing its lineage.
+    The shuffles behind it are not needed again, so their files go at once.
     The folder is ``spark.checkpoint.dir`` when set, else ``_checkpoints`` under
     the shared folder of ``shared_dir``.
     """
@@ -72,7 +75,12 @@ def cut_lineage(df):
     if not sc.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(shared_dir(spark), "_checkpoints")
         sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)   # a new query, which takes the setting
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
