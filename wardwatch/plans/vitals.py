@@ -167,12 +167,15 @@ def one_hot_encode(spark: SparkSession, data_dir: str, column: str = "gender") -
     return df.select(F.col(column), *one_hot_columns(df, column))
 
 
+def feature_values() -> list:
+    """The model's features from the columns of the dataset, with gender as gender_male."""
+    gender_male = F.when(F.col("gender") == F.lit("Male"), F.lit(1)).otherwise(F.lit(0))
+    return [gender_male.alias(c) if c == "gender_male" else F.col(c) for c in FEATURE_COLUMNS]
+
+
 def model_table(vitals: DataFrame) -> DataFrame:
     """Deduplicated rows, without id, time and risk label, with gender as gender_male."""
-    df = vitals.distinct()
-    gender_male = F.when(F.col("gender") == F.lit("Male"), F.lit(1)).otherwise(F.lit(0))
-    cols = [gender_male.alias(c) if c == "gender_male" else F.col(c) for c in FEATURE_COLUMNS]
-    return df.select(*cols, F.col(TARGET))
+    return vitals.distinct().select(*feature_values(), F.col(TARGET))
 
 
 def features_and_target(spark: SparkSession, data_dir: str) -> DataFrame:
