@@ -59,6 +59,10 @@ def test_custom_model_and_fallback(spark, sf0001, scratch_dir):
     assert fb.filter(~F.col("used_fallback")).count() == 0
     with pytest.raises(Exception):
         I.score_custom_model(spark, sf0001, f"{scratch_dir}/missing.npz").count()
+    with pytest.raises(FileNotFoundError):
+        I.score_custom_model(spark, sf0001, None)
+    exported = rows_by(I.score_exported_network(spark, sf0001), "partition", "offset", "position")
+    assert exported == a
 
 
 def test_failure_default(spark, sf0001):

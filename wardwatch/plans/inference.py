@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators import batches as B
 from wardwatch.operators import normalization as N
 from wardwatch.operators import scoring as S
+from wardwatch.session import run_folder
 from wardwatch.sources import tables
 
 
@@ -68,20 +69,19 @@ def classify_scores(spark: SparkSession, data_dir: str, threshold: float = S.ANO
         ["partition", "offset", "position"])
 
 
-def score_custom_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                       fallback: bool = False) -> DataFrame:
-    """Score with a model file; with ``fallback``, an unset or unreadable path uses the table's network.
+def score_exported_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the parameter table's network as a model file in the shared folder, and score with that file."""
+    path = run_folder(spark, "model") + "/anomaly_model.npz"
+    return score_custom_model(spark, data_dir, S.write_model_file(spark, S.load_network(spark, data_dir), path))
 
-    Without ``model_path`` the parameter table is exported to a model file in
-    the shared folder first and scored from there, which exercises the file
-    path end to end.
-    """
-    from wardwatch.session import run_folder
 
+def score_custom_model(spark: SparkSession, data_dir: str, model_path: str | None, fallback: bool = False) -> DataFrame:
+    """Score with a model file.
+
+    An unset or unreadable path is an error; with ``fallback``, the parameter
+    table's network scores instead.
+    """
     used_fallback = False
-    if model_path is None and not fallback:
-        model_path = run_folder(spark, "model") + "/anomaly_model.npz"
-        S.write_model_file(spark, S.load_network(spark, data_dir), model_path)
     try:
         if model_path is None:
             raise FileNotFoundError("no model path given")

@@ -166,10 +166,15 @@ def outcomes(messages: DataFrame, clock: Column | None = None, keep_value: bool
              dedupe=N.dedupe_deliveries) -> DataFrame:
     """Per message: status ('valid', 'rejected', 'undecodable'), errors, reason and key.
 
-    With ``keep_value`` the raw payload is carried too (for the quarantine).
+    With ``keep_value`` the raw payload of messages that are not valid is carried
+    too (for the quarantine); the others are not shuffled.
     """
+    def without_valid_payloads(df: DataFrame) -> DataFrame:
+        accepted = (F.col("status") == P.STATUS_OBJECT) & F.col("valid")
+        return dedupe(df.withColumn("value", F.when(~accepted, F.col("value"))))
+
     carry = ["value"] if keep_value else []
-    can = checked(messages, clock, carry=carry, dedupe=dedupe)
+    can = checked(messages, clock, carry=carry, dedupe=without_valid_payloads if keep_value else dedupe)
     status = (F.when(F.col("status") != P.STATUS_OBJECT, F.lit("undecodable"))
               .when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")))
     out = can.select("partition", "offset", "key", *carry, status.alias("status"), "errors")
