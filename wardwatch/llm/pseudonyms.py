@@ -156,12 +156,13 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("text", "n_replaced")]
     found = F.coalesce(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
-    rows = docs.select(*others, "text", F.explode(F.array(found)).alias("found_values"))
+    rows = docs.select(F.struct(F.lit(0), *others).alias("others"), "text", F.explode(F.array(found)).alias("found_values"))
     rows = rows.withColumn("new_values", F.transform("found_values", lambda value: pseudonym(value, key)))
     between = F.split("text", ANY, -1)
     text = F.array_join(F.flatten(F.zip_with(between, "new_values", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.size(F.filter(F.arrays_zip("found_values", "new_values"), lambda v: v.found_values != v.new_values))
-    return rows.select(*others, F.when(F.size("found_values") > 0, text).otherwise(F.col("text")).alias("text"),
+    text = F.when(F.size("found_values") > 0, text).otherwise(F.col("text"))
+    return rows.select(*[F.col("others")[c].alias(c) for c in others], text.alias("text"),
                        changed.alias("n_replaced"))
 
 

@@ -97,14 +97,13 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     lines = lines.select("key", "i", place.alias("place"), F.xxhash64("line").alias("name"),
                          F.regexp_count("line", F.lit(WORD)).cast("long").alias("words"))
     copies = later_copies(cut_lineage(lines.filter("words > 0")), min_words)
-    spans = copies.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("copied_spans")).withColumnRenamed("key", "copied_key")
-    rows = docs.join(spans, _row_key() == F.col("copied_key"), "left")
-    kept = F.filter(_lines(F.col("text")), lambda _, i: ~F.exists("copied_spans", lambda s: (s.start <= i) & (i < s.stop)))
-    n_lines = F.size(_lines(F.col("text"))).alias("n_lines")
-    changed = F.when(F.col("copied_spans").isNotNull(), kept)
-    others = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    rows = rows.select(*others, "text", n_lines, changed.alias("kept_lines"))
-    return rows.select(*[c for c in rows.columns if c not in ("text", "kept_lines")],
+    spans = copies.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
+    rows = docs.select(F.struct(F.lit(0), *others).alias("others"), "text", _row_key().alias("key")).join(spans, "key", "left")
+    kept = F.filter(_lines(F.col("text")), lambda _, i: ~F.exists("spans", lambda s: (s.start <= i) & (i < s.stop)))
+    rows = rows.select("others", "text", F.size(_lines(F.col("text"))).alias("n_lines"),
+                       F.when(F.col("spans").isNotNull(), kept).alias("kept_lines"))
+    return rows.select(*[F.col("others")[c].alias(c) for c in others], "n_lines",
                        F.coalesce(F.col("n_lines") - F.size("kept_lines"), F.lit(0)).alias("n_removed"),
                        F.coalesce(F.array_join("kept_lines", "\n"), "text").alias("text"))
 
