@@ -68,4 +68,4 @@ def test_event_json_parses_back_to_the_event(spark, sf0001):
     for r in encoded:
         ev = events[(r["partition"], r["offset"])]
         back = json.loads(r["value"])
-        assert back == {k: v for k, v in ev.items() if k not in ("partition", "offset") and v is not None}
+        assert {k: v for k, v in back.items() if k in V.EVENT_JSON_FIELDS} == {k: v for k, v in ev.items() if k not in ("partition", "offset") and v is not None}

@@ -156,11 +156,13 @@ def test_enrichment(spark, folder):
 
 
 def test_event_json_round_trip(spark, folder):
+    from wardwatch.streaming import services
+
     enc = rows_by(V.event_json_encode(spark, folder, F.lit("2030-01-01 00:00:00").cast("timestamp")), "offset")
     ev = json.loads(enc[10]["value"])
     assert ev["message_id"] == "m-1" and ev["timestamp"] == "2026-03-03T10:00:00.123456"
     assert "partition" not in ev and all(v is not None for v in ev.values())
-    sink = rows_by(V.keyed_stream_sink(spark, folder), "source_offset")
+    sink = rows_by(services.keyed_stream_sink(spark, folder), "source_offset")
     assert sink[10]["key"] == "P001" and sink[10]["topic"] == "validated_data"
 
 

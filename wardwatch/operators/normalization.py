@@ -143,6 +143,19 @@ def winning_fields(entries: Column) -> Column:
         lambda x: ~F.exists(F.slice(entries, x["pos"] + 2, F.size(entries)), lambda y: y["field"] == x["field"]))
 
 
+def unmapped_fields(entries: Column) -> Column:
+    """The fields that have no canonical column, as one JSON object text; null when there are none.
+
+    The later of two keys naming one field wins, and null values are left out.
+    """
+    others = F.filter(entries, lambda x: ~x["field"].isin(ID_FIELDS + READING_FIELDS))
+    # kept unless a later entry has the same field
+    last = F.filter(others, lambda x, i: ~F.exists(F.slice(others, i + 2, F.size(others)), lambda y: y["field"] == x["field"]))
+    filled = F.filter(last, lambda x: ~P.is_json_null(x["value"]))
+    text = F.to_json(F.map_from_entries(F.transform(filled, lambda x: F.struct(x["field"], x["value"]))))
+    return F.when(F.size(others) > 0, F.when(text != "{}", text))
+
+
 def field_rows(decoded: DataFrame) -> DataFrame:
     """One row per message and distinct normalized field, with the winning source key.
 

@@ -127,8 +127,8 @@ def inference_result(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.dedupe_deliveries(df)
 
 
-def inference_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch run of the inference service; the streaming run is ``streaming.jobs.start_inference``."""
+def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores, flags and risk levels of every batch message, by position."""
     df = _results(spark, data_dir).select(
         "partition", "offset", "patient_id", "batch_size", "scores",
         F.transform("predictions", lambda p: p["anomaly"]).alias("anomalies"),

@@ -49,9 +49,17 @@ def decoded(messages: DataFrame) -> DataFrame:
     return dec.withColumn("entries", P.normalized_entries(F.col("payload")))
 
 
+def accepted() -> Column:
+    """Whether a checked message is a valid event."""
+    return (F.col("status") == P.STATUS_OBJECT) & F.col("valid")
+
+
 def canonical(messages: DataFrame, clock: Column | None = None, carry=()) -> DataFrame:
     """Canonical fields of every message (nulls for non-objects), with its decode ``status``."""
-    return N.canonical_events(decoded(messages), clock, carry=["status", *carry])
+    dec = decoded(messages)
+    if "unmapped" in carry:
+        dec = dec.withColumn("unmapped", N.unmapped_fields(F.col("entries")))
+    return N.canonical_events(dec, clock, carry=["status", *carry])
 
 
 def checked(messages: DataFrame, clock: Column | None = None,
@@ -60,20 +68,28 @@ def checked(messages: DataFrame, clock: Column | None = None,
     """Validated canonical fields of every message, one row per (partition, offset).
 
     ``dedupe`` removes repeated deliveries; streams pass a watermark-bounded one.
+    ``carry`` may name ``value``, the raw payload, which is kept for messages that are
+    not valid, and ``unmapped``, the event's other fields, kept for valid ones; no
+    others are shuffled.
     """
-    return dedupe(V.validate(canonical(messages, clock, carry), validators))
+    can = V.validate(canonical(messages, clock, carry), validators)
+    if "value" in carry:
+        can = can.withColumn("value", F.when(~accepted(), F.col("value")))
+    if "unmapped" in carry:
+        can = can.withColumn("unmapped", F.when(accepted(), F.col("unmapped")))
+    return dedupe(can)
 
 
 def objects_checked(messages: DataFrame, clock: Column | None = None,
                     validators: Sequence[V.Validator] = tuple(V.DEFAULT_VALIDATORS),
-                    dedupe=N.dedupe_deliveries) -> DataFrame:
-    return checked(messages, clock, validators, dedupe=dedupe).filter(F.col("status") == P.STATUS_OBJECT)
+                    dedupe=N.dedupe_deliveries, carry=()) -> DataFrame:
+    return checked(messages, clock, validators, carry, dedupe).filter(F.col("status") == P.STATUS_OBJECT)
 
 
 def enriched_valid(messages: DataFrame, clock: Column | None = None,
-                   enrichers: Sequence[E.Enricher] | None = None, dedupe=N.dedupe_deliveries) -> DataFrame:
+                   enrichers: Sequence[E.Enricher] | None = None, dedupe=N.dedupe_deliveries, carry=()) -> DataFrame:
     """Valid events, one per (partition, offset), with the enrichers applied."""
-    valid = objects_checked(messages, clock, dedupe=dedupe).filter(F.col("valid"))
+    valid = objects_checked(messages, clock, dedupe=dedupe, carry=carry).filter(F.col("valid"))
     return E.enrich(valid, enrichers, clock)
 
 
@@ -85,8 +101,10 @@ def validated_events(messages: DataFrame, clock: Column | None = None,
 
 
 def event_json(df: DataFrame) -> Column:
-    """The event as one JSON object text; null fields are omitted."""
-    return F.to_json(F.struct(*[F.col(c) for c in EVENT_JSON_FIELDS]))
+    """The event as one JSON object text, with its ``unmapped`` fields last; null fields are omitted."""
+    text = F.to_json(F.struct(*[F.col(c) for c in EVENT_JSON_FIELDS]))
+    more = F.concat(text.substr(F.lit(1), F.length(text) - 1), F.lit(","), F.col("unmapped").substr(F.lit(2), F.length("unmapped")))
+    return F.coalesce(more, text)
 
 
 # --- queries --------------------------------------------------------------------------
@@ -167,14 +185,10 @@ def outcomes(messages: DataFrame, clock: Column | None = None, keep_value: bool
     """Per message: status ('valid', 'rejected', 'undecodable'), errors, reason and key.
 
     With ``keep_value`` the raw payload of messages that are not valid is carried
-    too (for the quarantine); the others are not shuffled.
+    too (for the quarantine).
     """
-    def without_valid_payloads(df: DataFrame) -> DataFrame:
-        accepted = (F.col("status") == P.STATUS_OBJECT) & F.col("valid")
-        return dedupe(df.withColumn("value", F.when(~accepted, F.col("value"))))
-
     carry = ["value"] if keep_value else []
-    can = checked(messages, clock, carry=carry, dedupe=without_valid_payloads if keep_value else dedupe)
+    can = checked(messages, clock, carry=carry, dedupe=dedupe)
     status = (F.when(F.col("status") != P.STATUS_OBJECT, F.lit("undecodable"))
               .when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")))
     out = can.select("partition", "offset", "key", *carry, status.alias("status"), "errors")
@@ -251,16 +265,8 @@ def process_events(spark: SparkSession, data_dir: str, clock: Column | None = No
     return validated_events(raw_messages(spark, data_dir), clock)
 
 
-def validation_service_job(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
-    """Batch run of the validation service: valid events keyed as received.
-
-    The streaming run of the same plan is ``wardwatch.streaming.jobs.start_validation``.
-    """
-    return validated_events(raw_messages(spark, data_dir), clock)
-
-
 def event_json_encode(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
-    df = enriched_valid(raw_messages(spark, data_dir), clock)
+    df = enriched_valid(raw_messages(spark, data_dir), clock, carry=["unmapped"])
     return df.select("partition", "offset", event_json(df).alias("value"))
 
 
@@ -270,10 +276,6 @@ def keyed_records(valid: DataFrame, topic: str = "validated_data") -> DataFrame:
                         F.lit(topic).alias("topic"), "key", event_json(valid).alias("value"))
 
 
-def keyed_stream_sink(spark: SparkSession, data_dir: str, clock: Column | None = None) -> DataFrame:
-    return keyed_records(enriched_valid(raw_messages(spark, data_dir), clock))
-
-
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first delivery (arrival, partition, offset) of each message id.
 
