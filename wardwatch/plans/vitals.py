@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from wardwatch.operators.joins import join_dimension
 from wardwatch.operators.quantiles import exact_quantiles
+from wardwatch.session import cut_lineage
 from wardwatch.sources import vitals as VS
 
 # The model table: 13 features, then the target.
@@ -258,10 +259,11 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
                      F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("lo", F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).withColumn(
         "hi", F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1")))
+    q = cut_lineage(q)      # one row per group, read by three steps
     j = join_dimension(data, q.select(group, "lo", "hi"), group, "inner")
-    whiskers = j.groupBy(group).agg(
+    whiskers = cut_lineage(j.groupBy(group).agg(
         F.min(F.when(F.col("v") >= F.col("lo"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high"))
+        F.max(F.when(F.col("v") <= F.col("hi"), F.col("v"))).alias("whisker_high")))
     out = q.join(whiskers, group)
     j2 = join_dimension(data, whiskers, group, "inner")
     outliers = j2.groupBy(group).agg(F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")))
@@ -284,20 +286,32 @@ def feature_target_pairs(spark: SparkSession, data_dir: str,
         F.count("*").alias("points"))
 
 
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """``(column, distinct)`` for every column with values, null not counted.
+
+    All columns are counted in one pass over ``(column, value)`` pairs, which
+    are merged before they are shuffled.
+    """
+    def text(f: T.StructField):
+        # 0.0 and -0.0 are one value
+        return (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).cast("string")
+
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), text(f).alias("value")) for f in df.schema.fields])))
+    return pairs.filter("value IS NOT NULL").distinct().groupBy("column").agg(F.count("*").alias("distinct"))
+
+
 def vitals_profiling_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: type, row / non-null / null / distinct counts and numeric summary statistics."""
     df = VS.read_vitals(spark, data_dir)
     counts = df.agg(F.count("*").alias("rows"),
-                    *[F.count(F.col(c)).alias(f"{c}__non_null") for c in df.columns],
-                    *[F.count_distinct(F.col(c)).alias(f"{c}__distinct") for c in df.columns])
+                    *[F.count(F.col(c)).alias(f"{c}__non_null") for c in df.columns])
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     structs = [F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("spark_type"), F.col("rows").alias("rows"),
                         F.col(f"{c}__non_null").alias("non_null"),
-                        (F.col("rows") - F.col(f"{c}__non_null")).alias("nulls"),
-                        F.col(f"{c}__distinct").alias("distinct")) for c in df.columns]
-    per_column = counts.select(F.inline(F.array(*structs)))
+                        (F.col("rows") - F.col(f"{c}__non_null")).alias("nulls")) for c in df.columns]
+    per_column = counts.select(F.inline(F.array(*structs))).join(F.broadcast(distinct_counts(df)), "column", "left")
     stats = _numeric_stats(df, VS.NUMERIC_COLUMNS).select(
         "column", "mean", F.col("std").alias("stddev"), "min", "p25", "p50", "p75", "max")
     return per_column.join(F.broadcast(stats), "column", "left").select(  # 17 and 14 rows
-        "column", "spark_type", "rows", "non_null", "nulls", "distinct",
+        "column", "spark_type", "rows", "non_null", "nulls", F.coalesce("distinct", F.lit(0)).alias("distinct"),
         "mean", "stddev", "min", "p25", "p50", "p75", "max")
