@@ -129,6 +129,13 @@ def test_repeated_lines(docs, texts):
     assert got[6].size == 6  # other columns stay
 
 
+def test_short_lines_of_many_documents_go(spark):
+    rows = [(i, f"own {i}\nAll rights reserved.\n" + ("Thank you." if i < 3 else f"end {i}")) for i in range(12)]
+    got = by_id(repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i].n_removed for i in range(12)] == [0] + [1] * 11
+    assert got[0].text == rows[0][1] and got[1].text == "own 1\nThank you." and got[11].text == "own 11\nend 11"
+
+
 def test_source_mix(docs):
     rows = source_mix.mix_sources(docs, source_mix.word_count(F.col("text"))).collect()
     taken = Counter()
