@@ -175,6 +175,23 @@ def test_pseudonyms(spark):
     assert got[1].text[1:20].replace(" ", "") == got[0].text[1:17]
 
 
+def test_phone_numbers_and_keys_of_all_forms(spark):
+    # numbers and a key made up for the test
+    values = ["+1 (017) 555-7713", "(017) 555-7713", "+1 (663) 555-6869", "(663) 555-6869", "+49 30 1234567", "+33 6 12 34 56 78",
+              "+44 (0)20 7946 0958", "+352123456", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B"]
+    rows = [(i, f"{value} 10.20.30.40, {value} 2024-05-01.") for i, value in enumerate(values)]
+    got = by_id(pseudonyms.with_pseudonyms(spark.createDataFrame(rows, "doc_id long, text string"), "key"))
+    new = []
+    for i, value in enumerate(values):
+        n = len(value)
+        first, address, second = re.fullmatch(rf"(.{{{n}}}) ([\d.]+), (.{{{n}}}) \d{{4}}-\d\d-\d\d\.", got[i].text).groups()
+        assert got[i].n_replaced == 4 and first == second != value and address == got[0].text[18:].split(",")[0]
+        assert re.sub(r"\d", "0", first) == re.sub(r"\d", "0", value) or i == 8
+        new.append(first)
+    assert new[0] == "+1 " + new[1] and new[2] == "+1 " + new[3] and new[4].startswith("+49 ") and new[7].startswith("+352")
+    assert re.fullmatch("[0-9A-F]{40}", new[8])
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.range(3000).select(F.col("id").alias("doc_id"), F.date_format(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
     assert pseudonyms.with_pseudonyms(days, "key").select("text").distinct().count() == 3000

@@ -17,19 +17,24 @@ from wardwatch.sources.tables import read_table
 ROUNDS = 8
 FIRST_DAY, DAY_BLOCKS = "1900-01-01", (250, 292)  # 73,000 days, up to 2099-11-12
 
+# Country calling codes; no code begins with another one.
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
 BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+ADDRESS, DATE = rf"{BYTE}(?:\.{BYTE}){{3}}", r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})"
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "address": rf"(?<![\w.]){BYTE}(?:\.{BYTE}){{3}}(?!\.?\w)",
-    "phone": r"(?<![\w(])\(?[2-9]\d\d\)?[ .-][2-9]\d\d[ .-]\d{4}(?!\w)",
-    "date": r"(?<![\w/-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})(?![\w/-])",
+    "address": rf"(?<![\w.]){ADDRESS}(?!\.?\w)",
+    # North American numbers, and others of up to 15 digits after a plus sign; an address or date that follows is not part of them
+    "phone": r"(?:(?<![\w(])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)|(?<![\w+])\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\w)|"
+             rf"(?!1){COUNTRY}(?:(?! (?:{ADDRESS}|{DATE}))[ ()./-]{{0,2}}\d){{4,13}}(?![./-]?\w)))",
+    "date": rf"(?<![\w/-]){DATE}(?![\w/-])",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
-    "secret": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|(?=\d*[a-f])(?=[a-f]*\d)[0-9a-f]{16,64})(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{16}|(?=\d*[A-Fa-f])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{16,64})(?![0-9A-Za-z])",
 }
 ANY = "|".join(PATTERNS.values())
 
 
-def _permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: str, kind: str) -> Column:
+def _permuted(left: Column, right: Column, sizes: tuple[Column, Column], key: str, kind: str | Column) -> Column:
     """A keyed permutation of the pairs ``(left, right)`` below ``sizes``, as a struct ``(a, b)``."""
     def turn(state: Column, i: Column) -> Column:
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), i, state.b, state.size_a, state.size_b).cast("binary"), 256)
@@ -87,11 +92,29 @@ def _card(text: Column, key: str) -> Column:
     return _with(_digits(text), known)
 
 
+def _north_american(digits: Column, key: str) -> Column:
+    """Ten digits permuted; numbers in use, with area code and exchange from 200 on, stay among themselves."""
+    area, rest = digits.substr(1, 3).cast("long"), digits.substr(4, 7).cast("long")
+    first_area, areas = F.when(area < 200, 0).otherwise(200), F.when(area < 200, 200).otherwise(800)
+    first_rest = F.when((area < 200) | (rest < 2_000_000), 0).otherwise(2_000_000)
+    rests = F.when(area < 200, 10_000_000).when(rest < 2_000_000, 2_000_000).otherwise(8_000_000)
+    moved = _permuted(area - first_area, rest - first_rest, (areas, rests), key, "phone")
+    return _with(moved, lambda m: F.concat(_padded(m.a + first_area, F.lit(3)), _padded(m.b + first_rest, F.lit(7))))
+
+
 def _phone(text: Column, key: str) -> Column:
+    """The country code stays, and a North American number has the same pseudonym with and without it."""
     def known(digits: Column) -> Column:
-        area, exchange, line = (digits.substr(a, b).cast("long") for a, b in ((1, 3), (4, 3), (7, 4)))
-        moved = _permuted(area - 200, (exchange - 200) * 10_000 + line, (F.lit(800), F.lit(8_000_000)), key, "phone")
-        return _with(moved, lambda m: _refilled(text, F.concat((m.a + 200).cast("string"), (m.b + 2_000_000).cast("string"))))
+        code = F.when(text.startswith("+"), F.regexp_extract(digits, f"^{COUNTRY}", 0)).otherwise("")
+        return _with(code, lambda c: _refilled(text, F.concat(c, national(c, digits.substr(F.length(c) + 1, F.length(digits))))))
+
+    def national(code: Column, digits: Column) -> Column:
+        half = F.floor(F.length(digits) / 2).cast("int")
+        rest = F.length(digits) - half
+        moved = _permuted(digits.substr(F.lit(1), half), digits.substr(half + 1, rest), (F.pow(F.lit(10), half), F.pow(F.lit(10), rest)),
+                          key, F.concat(F.lit("phone"), code))
+        return F.when(code.isin("", "1"), _north_american(digits, key)).otherwise(
+            _with(moved, lambda m: F.concat(_padded(m.a, half), _padded(m.b, rest))))
 
     return _with(_digits(text), known)
 
@@ -119,7 +142,7 @@ def _date(text: Column, key: str) -> Column:
 
 def _same_shape(text: Column, key: str) -> Column:
     """Keyed letters and digits in place of those of ``text``; hexadecimal stays hexadecimal."""
-    letters = F.when(text.rlike("^[0-9a-f]+$"), 6).otherwise(26)
+    letters = F.when(text.rlike("^(?:[0-9a-f]+|[0-9A-Fa-f]{16,})$"), 6).otherwise(26)
 
     def known(digest: Column) -> Column:
         def character(c: Column, i: Column) -> Column:
@@ -149,8 +172,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and the number of replaced values in ``n_replaced``.
 
-    Recognised are e-mail addresses, IPv4 addresses, North American phone numbers,
-    dates from 1900 to 2099, payment card numbers with a right check digit, and
+    Recognised are e-mail addresses, IPv4 addresses, phone numbers in North
+    American form or with a plus sign and country code, dates from 1900 to 2099, payment card numbers with a right check digit, and
     access keys.  The same ``key`` gives the same pseudonyms in every run and
     document.  Null and empty texts stay as they are, with 0 values.
     """
