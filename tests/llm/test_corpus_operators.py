@@ -161,6 +161,13 @@ def test_licenses(spark):
     assert got == [(1, "GPL-3.0-only", 3), (2, "GPL-3.0-only", 0), (6, "MIT", 0)]
 
 
+def test_changed_notices_match_at_every_place(spark):
+    notice = next(text for name, text in license_scan.NOTICES if name == "MIT" and "any person" in text)
+    rows = [(i, "word " * i + notice.replace("any person", "every individual") + " and more" * 9) for i in range(12)]
+    got = by_id(license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), [("MIT", notice)]))
+    assert {i: round(row.containment, 2) for i, row in got.items()} == dict.fromkeys(range(12), 0.76)
+
+
 def test_pseudonyms(spark):
     # invented values: valid ones change and stay valid, the others stay
     valid = ["4785380592391139", "4785 3805 9239 1139", "(663) 555-6869", "8.196.197.208", "2024-02-29", "joe.19@mail5.example.com"]

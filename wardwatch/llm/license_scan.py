@@ -1,9 +1,9 @@
 """License notices inside documents, found with DataFrame functions only.
 
 A notice is compared with overlapping windows of the text that are as long as it
-is.  MinHash finds the windows worth comparing: under each of ten random orders
-of all shingles, a window and a notice that share most shingles likely have the
-same smallest one.  Windows found this way are verified by exact containment.
+is.  Ten random orders of all shingles pick a sample of every notice, its smallest
+shingle under each.  Around the places where a text holds one of them, windows at
+regular steps are compared first, and near the promising ones every window is.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from wardwatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
-# Windows start every eighth of a notice's length, so one of them shares at least 0.6 of the union with a
-# notice of which the text holds 0.75; ten orders then miss it once in 9,500 times (0.4 ** 10).
+# A text that holds 0.75 of a long notice lacks its whole sample once in a million times (0.25 ** 10).  A window
+# less than a step away from a match lacks at most a step's shingles more, so the first comparison loses no match.
 BANDS, STEPS = 10, 8
 MAX_NOTICES = 10_000
 
@@ -99,14 +99,16 @@ def find_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = tuple(NO
                       lambda i: F.array_contains("bands.shingle", F.get("shingles", i)))
     starts = F.array_distinct(F.flatten(F.transform(places, lambda i: F.sequence(
         F.greatest(F.lit(0), F.floor((i - size + step) / step).cast("int")) * step, i, step))))
-    pairs = pairs.select("doc_id", "license", "shingles", "wanted", "bands", starts.alias("starts"))
+    pairs = pairs.select("doc_id", "license", "shingles", "wanted", F.size(F.array_distinct("wanted")).alias("distinct"),
+                         step.alias("step"), starts.alias("starts"))
 
-    def window(i: Column) -> Column:
-        return F.slice("shingles", i + 1, F.size("wanted"))
+    def shared(i: Column) -> Column:
+        return F.size(F.array_intersect(F.slice("shingles", i + 1, F.size("wanted")), F.col("wanted")))
 
-    alike = F.filter("starts", lambda i: F.exists("bands", lambda band: _smallest(window(i), band.order) == band.shingle))
-    best = F.array_max(F.transform(alike, lambda i: F.struct(
-        (F.size(F.array_intersect(window(i), F.col("wanted"))) / F.size(F.array_distinct("wanted"))).alias("containment"), (-i).alias("before"))))
+    promising = F.filter("starts", lambda i: shared(i) >= CONTAINMENT * F.col("distinct") - F.col("step"))
+    near = F.array_distinct(F.flatten(F.transform(promising, lambda i: F.sequence(
+        F.greatest(F.lit(0), i - F.col("step")), F.least(i + F.col("step"), F.size("shingles") - 1)))))
+    best = F.array_max(F.transform(near, lambda i: F.struct((shared(i) / F.col("distinct")).alias("containment"), (-i).alias("before"))))
     matches = pairs.select("doc_id", "license", F.xxhash64("shingles").alias("text"), F.explode(F.array(best)).alias("best"))
     matches = matches.filter(F.col("best.containment") >= CONTAINMENT)
     return matches.groupBy("doc_id", "text", "license").agg(
