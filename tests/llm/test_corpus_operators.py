@@ -168,6 +168,17 @@ def test_changed_notices_match_at_every_place(spark):
     assert {i: round(row.containment, 2) for i, row in got.items()} == dict.fromkeys(range(12), 0.76)
 
 
+def test_every_notice_gets_its_own_license(spark):
+    rows = [(i, "some words before " + text + " and some after") for i, (_, text) in enumerate(license_scan.NOTICES)]
+    rows.append((999, "Released under the MIT License. Licensed under the Apache License, Version 2.0."))
+    found = defaultdict(set)
+    for row in license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found[row.doc_id].add(row.license)
+    assert found.pop(999) == {"MIT", "Apache-2.0"}
+    alone = {license_scan.BSD: {"BSD-2-Clause", "BSD-3-Clause"}}
+    assert found == {i: alone.get(text, {name}) for i, (name, text) in enumerate(license_scan.NOTICES)}
+
+
 def test_pseudonyms(spark):
     # invented values: valid ones change and stay valid, the others stay
     valid = ["4785380592391139", "4785 3805 9239 1139", "(663) 555-6869", "8.196.197.208", "2024-02-29", "joe.19@mail5.example.com"]
