@@ -110,6 +110,12 @@ def test_contaminated_documents_go(spark, docs, texts):
     assert left == set(range(len(texts))) - set(range(len(texts) - 8, len(texts)))
 
 
+def test_items_without_an_id_count(spark, docs, texts):
+    items = spark.createDataFrame([(None, " ".join(WORDS.findall(texts[-1])[20:50])), (None, "a b"), (1, None)], "item_id long, text string")
+    left = set(by_id(contamination.drop_contaminated(docs, items)))
+    assert left == set(range(len(texts))) - set(range(len(texts) - 8, len(texts)))
+
+
 def test_repeated_passages(docs, texts):
     words = [WORDS.findall(text or "") for text in texts]
     windows = Counter(tuple(w[j:j + 35]) for w in words for j in range(len(w) - 34))

@@ -21,13 +21,13 @@ SCHEMA = "n_words long, spans array<struct<start: int, stop: int>>, items array<
 
 
 def item_shards(items: DataFrame) -> list[list[tuple[str, list[bytes]]]]:
-    """Item ids (as text) with their words, in shards of bounded size; items without an id or words are left out."""
-    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna().distinct()
+    """Item ids (as text) with their words, in shards of bounded size; items without words are left out."""
+    items = items.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset=["text"]).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MAX_ITEM_BYTES:
         raise ValueError(f"test items hold {size} bytes; at most {MAX_ITEM_BYTES} can be searched at once")
     shards, held = [[]], 0
-    for item, text in sorted(items.collect()):
+    for item, text in sorted(items.collect(), key=lambda row: (row.item_id or "", row.text)):
         if words := bytes(text).translate(NORMALISED).split():
             if held > SHARD_BYTES:
                 shards, held = [*shards, []], 0
@@ -42,7 +42,7 @@ def benchmark_overlap(text: Column, items: DataFrame, window: int = WINDOW_WORDS
     Words are runs of letters and digits, lower-cased.  A hit is a word inside an
     occurrence of ``window`` consecutive item words, or of a whole shorter item.
     ``spans`` are the hit words as half-open word ranges in order, ``items`` the
-    ids found.  A null or empty text has no words and no hits.
+    ids found; items without an id count as hits only.  A null or empty text has no words and no hits.
     """
     shards = items.sparkSession.sparkContext.broadcast(item_shards(items))
 
@@ -68,7 +68,7 @@ def benchmark_overlap(text: Column, items: DataFrame, window: int = WINDOW_WORDS
                     more, ids = automaton.occurrences(words)
                     spans += more
                     items |= ids
-            return [list(map(len, texts)), [_merged(spans) for spans, _ in found], [sorted(ids) for _, ids in found]]
+            return [list(map(len, texts)), [_merged(spans) for spans, _ in found], [sorted(ids - {None}) for _, ids in found]]
 
         return measure
 
