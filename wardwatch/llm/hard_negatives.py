@@ -50,13 +50,13 @@ class Range:
 class PackedTree:
     """An R-tree over the rows of one tile."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS):
         leaves = [np.arange(len(ids))]
         for c in np.argsort(-np.ptp(vectors, axis=0), kind="stable"):
-            if max(map(len, leaves)) <= LEAF_ROWS:
+            if max(map(len, leaves)) <= leaf_rows:
                 break
             leaves = [half for rows in leaves for half in np.array_split(rows[np.argsort(vectors[rows, c], kind="stable")], 2)]
-        leaves = [part for rows in leaves for part in np.array_split(rows, -(-len(rows) // LEAF_ROWS)) if len(part)]
+        leaves = [part for rows in leaves for part in np.array_split(rows, -(-len(rows) // leaf_rows)) if len(part)]
         order, self.starts = np.concatenate(leaves), np.cumsum([0, *map(len, leaves)])
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         low, high = (f.reduceat(self.vectors, self.starts[:-1]) for f in (np.minimum, np.maximum))
@@ -143,7 +143,8 @@ def _best_rows(tiles: DataFrame, anchors: DataFrame, same: bool, size: int) -> D
                     continue
                 if tile != ids:
                     rows = np.frombuffer(ids, np.int64)
-                    tile, tree = ids, PackedTree(rows, np.frombuffer(labels, np.int64), np.frombuffer(vectors).reshape(len(rows), width))
+                    tile, tree = ids, PackedTree(rows, np.frombuffer(labels, np.int64),
+                                                 np.frombuffer(vectors).reshape(len(rows), width), LEAF_ROWS)
                 points = np.frombuffer(anchors).reshape(len(of_ids), width)
                 bounds = tree.bounds(points)
                 for i, label in enumerate(np.frombuffer(block_labels, np.int64)):
