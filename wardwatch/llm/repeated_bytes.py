@@ -107,7 +107,7 @@ def _run_reader(limit: int):
 
 def _piece_reader(limit: int):
     def pieces(strings: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
-        """Pieces of runs: run, position, number of strings, hashes of their common bytes, of all their bytes and of each string."""
+        """Pieces of runs: run, position, hashes of their common bytes, of all their bytes and of each string."""
         eights = _eights(strings)
         count, first, distance = (np.array([r[c] for r in runs], np.int64) for c in ("strings", "start", "distance"))
         ends = np.cumsum(count)
@@ -119,10 +119,10 @@ def _piece_reader(limit: int):
         common = _hashes(eights, (at + to_trigger % PIECE)[cut], LENGTH - PIECE) + (to_trigger[cut] // PIECE).astype(np.uint64)
         each, size = _hashes(eights, at, LENGTH), np.diff(np.append(cut, len(of)))
         whole = mixed(each[cut] + MULTIPLIER * each[cut + size - 1] + size.astype(np.uint64))
-        return of[cut], (first[of] + step)[cut], size, common.view(np.int64), whole.view(np.int64), np.split(each.view(np.int64), cut[1:])
+        return of[cut], (first[of] + step)[cut], common.view(np.int64), whole.view(np.int64), np.split(each.view(np.int64), cut[1:])
 
     def measure(texts: list[bytes], wanted: list[list[dict]]) -> list:
-        out, step = [[] for _ in range(6)], limit // (2 * LENGTH)
+        out, step = [[] for _ in range(5)], limit // (2 * LENGTH)
         for text, runs in zip(texts, wanted, strict=True):
             found = []
             for k in range(0, len(runs), step):
@@ -168,32 +168,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # written first, so that the joins can split a frequent key
     cores = runs.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
     cores = cut_lineage(cores.filter("n > 1").select("core", (F.col("least") != F.col("most")).alias("varied")))
-    again = cut_lineage(runs.join(cores, "core"))
-    distinct = cut_lineage(again.groupBy("core", "whole", "strings", "distance", "varied").agg(
+    again = cut_lineage(runs.join(cores.select("core"), "core"))
+    distinct = cut_lineage(again.groupBy("core", "whole", "strings", "distance").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("first")))
     equal = again.join(distinct.filter("n > 1").select("core", "whole"), ["core", "whole"])
     spans = equal.select("key", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
 
-    wanted = distinct.filter("varied").groupBy("first.key").agg(
+    wanted = distinct.join(cores.filter("varied"), "core").groupBy("first.key").agg(
         F.collect_list(F.struct("first.start", "strings", "distance", "n")).alias("runs"))
     examples = docs.select(_row_key().alias("key"), "text").join(wanted, "key").dropDuplicates(["key"])
-    parts = measure_texts(F.col("text"), "n array<long>, start array<int>, size array<int>, common array<long>, whole array<long>, "
-                                         "strings array<array<long>>", lambda: _piece_reader(limit), F.col("runs"))
+    parts = measure_texts(F.col("text"), "n array<long>, start array<int>, common array<long>, whole array<long>, strings array<array<long>>", lambda: _piece_reader(limit), F.col("runs"))
     pieces = cut_lineage(examples.select("key", parts.alias("p")).select(
-        "key", F.explode(F.arrays_zip("p.n", "p.start", "p.size", "p.common", "p.whole", "p.strings")).alias("p")).select("key", "p.*"))
+        "key", F.explode(F.arrays_zip("p.n", "p.start", "p.common", "p.whole", "p.strings")).alias("p")).select("key", "p.*"))
     kinds = pieces.groupBy("common", "whole").agg(F.sum("n").alias("n"), F.min(F.struct("key", "start")).alias("first"))
     kinds = cut_lineage(kinds)
     equal = pieces.filter("n = 1").join(kinds.filter("n > 1").select("common", "whole"), ["common", "whole"])
-    spans = spans.union(equal.select("key", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("stop")))
+    spans = spans.union(equal.select("key", "start", (F.col("start") + F.size("strings") + LENGTH - 1).alias("stop")))
 
     varied = cut_lineage(kinds.groupBy("common").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("common"))
     compared = kinds.join(varied, "common").select("first.*", F.col("n").alias("total"))
-    strings = cut_lineage(pieces.join(compared, ["key", "start"]).select(
-        "key", "start", "total", F.posexplode("strings").alias("i", "string")))
+    strings = pieces.join(compared, ["key", "start"]).select("key", "start", "total", F.posexplode("strings").alias("i", "string"))
+    strings = cut_lineage(strings.select("key", (F.col("start") + F.col("i")).alias("start"), "total", "string"))
     twice = strings.groupBy("string").agg(F.sum("total").alias("total")).filter("total > 1").select("string")
-    start = F.col("start") + F.col("i")
     single = strings.filter("total = 1").join(cut_lineage(twice), "string").select(
-        "key", start.alias("start"), (start + LENGTH).alias("stop"))
+        "key", "start", (F.col("start") + LENGTH).alias("stop"))
     return spans.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
