@@ -1,6 +1,9 @@
 """Streams equal batch runs, across micro-batches and a restart from the checkpoint."""
 
+import glob
+import json
 import os
+import random
 import shutil
 import tempfile
 
@@ -8,10 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from wardwatch.operators import windows as W
 from wardwatch.plans import monitoring as M
 from wardwatch.plans import validation as V
 from wardwatch.sources.tables import TOPIC_SCHEMA
-from wardwatch.streaming import jobs, sources
+from wardwatch.streaming import jobs, sinks, sources
+from wardwatch.streaming.revisions import current_windows, latest_revisions
 
 
 @pytest.fixture(scope="module")
@@ -58,27 +63,110 @@ def test_validation_stream_equals_batch(spark, sf0001, split_topic):
     assert quarantined.count() == expected_bad.count()
 
 
-def test_batching_stream_equals_batch(spark, sf0001, split_topic):
-    live, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("wardwatch-live-", "wardwatch-out-", "wardwatch-ck-"))
-    run_validation(spark, split_topic, 3, live, out, ckpt)
-    events_dir = os.path.join(out, "validated_events")
-    schema = spark.read.parquet(events_dir).schema
-    # a made-up reading far in the future closes every real window (the watermark passes them)
-    sentinel_dir = tempfile.mkdtemp(prefix="wardwatch-sentinel-")
-    first = spark.read.parquet(events_dir).drop("batch_id").limit(1).withColumn("patient_id", F.lit("~end")).withColumn(
-        "arrival", F.lit("2100-01-01 00:00:00").cast("timestamp"))
-    first.write.parquet(os.path.join(sentinel_dir, "end"))
-    win_out, win_ckpt = tempfile.mkdtemp(prefix="wardwatch-wout-"), tempfile.mkdtemp(prefix="wardwatch-wck-")
-    src = spark.readStream.schema(schema).parquet(events_dir)
-    jobs.start_batching(spark, src, win_out, win_ckpt).awaitTermination()
-    shutil.copytree(os.path.join(sentinel_dir, "end"), os.path.join(events_dir, "batch_id=999999"))
-    src = spark.readStream.schema(schema).parquet(events_dir)
-    jobs.start_batching(spark, src, win_out, win_ckpt).awaitTermination()   # restart with open windows
-    streamed = spark.read.parquet(os.path.join(win_out, "inference_request")).filter("patient_id != '~end'")
-    batch = M.batch_close_on_timeout(spark, sf0001)
-    cols = ["patient_id", "window_start", "batch_size", "events"]
-    assert streamed.count() == batch.count()
-    assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
+def crash_copy(checkpoint, out):
+    """The checkpoint as it is after a crash between the last write and its commit, for outputs without their last commit."""
+    crashed = os.path.join(tempfile.mkdtemp(prefix="wardwatch-ck-"), "copy")
+    last = max((f for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()), key=int)
+    shutil.copytree(checkpoint, crashed, ignore=lambda d, names: [
+        n for n in names if os.path.basename(d) == "commits" and n.strip(".").split(".")[0] == last])
+    left = os.path.join(tempfile.mkdtemp(prefix="wardwatch-out-"), "copy")
+    shutil.copytree(out, left, ignore=lambda d, names: [
+        n for n in names if os.path.basename(d) == "commits" and n.endswith(f"-{last}")])
+    return crashed, left
+
+
+def write_events(spark, folder, number, events):
+    """Made-up valid events ``(patient, second, offset)`` as the next file of a topic."""
+    rows = [(p, int(second * 1_000_000), offset, f'{{"n":{offset}}}') for p, second, offset in events]
+    part = os.path.join(folder, str(number))
+    (spark.createDataFrame(rows, "patient_id string, micros long, offset long, event string").coalesce(1)
+     .select("patient_id", F.timestamp_micros("micros").alias("arrival"), F.lit(0).alias("partition"), "offset", "event")
+     .write.parquet(part))
+    for name in os.listdir(part):
+        os.utime(os.path.join(part, name), (1_700_000_000 + number * 10, 1_700_000_000 + number * 10))
+
+
+EVENTS = "patient_id string, arrival timestamp, partition int, offset long, event string"
+
+
+def run_batching(spark, folder, out, ckpt):
+    src = spark.readStream.schema(EVENTS).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*"))
+    jobs.start_batching(spark, src, out, ckpt).awaitTermination()
+    return sinks.published(spark, out, "windows")
+
+
+def offsets_by_start(windows):
+    epoch = F.unix_micros("window_start") / 1_000_000
+    return {(r.patient_id, r.s): (r.revision, [e.offset for e in r.events]) for r in windows.withColumn("s", epoch).collect()}
+
+
+def test_a_late_event_corrects_its_windows(spark):
+    folder, out, ckpt = (tempfile.mkdtemp(prefix="wardwatch-late-") for _ in range(3))
+    write_events(spark, folder, 0, [("A", 10, 1), ("A", 12, 2), ("A", 13, 3), ("B", 11, 4), ("A", 40, 5)])
+    assert offsets_by_start(current_windows(run_batching(spark, folder, out, ckpt))) == {
+        ("A", 10): (1, [1, 2]), ("A", 13): (1, [3]), ("B", 11): (1, [4]), ("A", 40): (1, [5])}
+    write_events(spark, folder, 1, [("A", 9, 6), ("A", 41, 7)])     # opens a window before the first one, and joins the last
+    windows = run_batching(spark, folder, out, ckpt)
+    assert offsets_by_start(current_windows(windows)) == {
+        ("A", 9): (1, [6, 1]), ("A", 12): (1, [2, 3]), ("B", 11): (1, [4]), ("A", 40): (2, [5, 7])}
+    assert offsets_by_start(latest_revisions(windows).filter("batch_size = 0")) == {("A", 10): (2, []), ("A", 13): (2, [])}
+    records = [json.loads(r.value) for r in sinks.published(spark, out, "inference_request").collect()]
+    assert len(records) == windows.count() == 9
+    assert [r["events"] for r in records if r["window_start"] == "1970-01-01T00:00:40.000000" and r["revision"] == 2] == [[{"n": 5}, {"n": 7}]]
+
+
+def test_windows_of_a_shuffled_stream_equal_a_batch_run(spark):
+    """Events in any order, with repeated deliveries, stops and a crash, end in the windows of one run over all of them."""
+    draw = random.Random(4)
+    events = [(draw.choice("ABC"), round(draw.uniform(0, 60), 1), i) for i in range(150)]
+    draw.shuffle(events)
+    folder, out, ckpt = (tempfile.mkdtemp(prefix="wardwatch-mixed-") for _ in range(3))
+    for number in range(3):
+        write_events(spark, folder, number, events[number * 40:number * 40 + 45])      # five events come again
+    run_batching(spark, folder, out, ckpt)
+    crashed, left = crash_copy(ckpt, out)
+    write_events(spark, folder, 3, events[100:] + events[:20])
+    rows = spark.createDataFrame([(p, int(s * 1_000_000), 0, i) for p, s, i in events], "patient_id string, t long, partition int, offset long")
+    rows = rows.select("patient_id", F.timestamp_micros("t").alias("arrival"), "partition", "offset")
+    want = {k: v for k, (_, v) in offsets_by_start(W.window_envelopes(W.assign_windows(rows)).withColumn("revision", F.lit(1))).items()}
+    for root, checkpoint in ((out, ckpt), (left, crashed)):
+        got = offsets_by_start(current_windows(run_batching(spark, folder, root, checkpoint)))
+        assert {k: v for k, (_, v) in got.items()} == want
+
+
+def test_a_message_delivered_much_later_is_published_once(spark, sf0001):
+    table = pq.read_table(os.path.join(sf0001, "sensor_raw_messages.parquet")).sort_by("offset").slice(0, 300)
+    live, out, ckpt = (tempfile.mkdtemp(prefix="wardwatch-again-") for _ in range(3))
+    for i, (start, length) in enumerate([(0, 100), (100, 100), (200, 100), (0, 150)]):
+        path = os.path.join(live, f"part-{i}.parquet")
+        pq.write_table(table.slice(start, length), path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    jobs.start_validation(spark, sources.file_topic(spark, live, 1), out, ckpt).awaitTermination()
+    positions = [sinks.published(spark, out, name).select(*columns) for name, columns in (
+        ("validated_data", ("source_partition", "source_offset")), ("quarantine", ("partition", "offset")))]
+    written = positions[0].union(positions[1])
+    messages = {(r["partition"], r["offset"]) for r in table.select(["partition", "offset"]).to_pylist()}
+    assert written.count() == written.distinct().count() == len(messages)
+
+
+def test_outputs_of_one_micro_batch_appear_together(spark, sf0001):
+    src = split_table(sf0001, "inference_results", 3)
+    out, ckpt = tempfile.mkdtemp(prefix="wardwatch-aout-"), tempfile.mkdtemp(prefix="wardwatch-ack-")
+    jobs.start_analyzer(spark, sources.file_topic(spark, src, 1), out, ckpt).awaitTermination()
+    left = os.path.join(tempfile.mkdtemp(prefix="wardwatch-aout-"), "copy")
+    shutil.copytree(out, left)
+    for number in (2, 3):       # a crash between archive and alerts of the last file; what came after it is not there either
+        for name in ("anomaly_alert", "commits"):
+            shutil.rmtree(*glob.glob(f"{left}/{name}/*-{number}"))
+    archive, alerts = (sinks.published(spark, left, name) for name in ("storage_event", "anomaly_alert"))
+    assert {r.batch_id[-1] for r in archive.select("batch_id").distinct().collect()} == {"0", "1"}
+    alerted = archive.filter(F.get_json_object("value", "$.predictions").contains('"anomaly":true'))
+    assert alerts.join(alerted, ["source_partition", "source_offset"], "left_anti").count() == 0
+
+
+def test_ranges_join_neighbours(spark):
+    ranges = spark.createDataFrame([(0, 1, 3), (0, 4, 4), (0, 6, 9), (0, 7, 8), (0, 10, 12), (1, 2, 2)], "partition int, first long, last long")
+    assert sorted(map(tuple, sinks.merged_ranges(ranges, "partition").collect())) == [(0, 1, 4), (0, 6, 12), (1, 2, 2)]
 
 
 def split_table(folder, table, parts=2):
@@ -125,39 +213,23 @@ def test_analyzer_stream_equals_batch(spark, sf0001):
         assert got.exceptAll(want).count() == 0
 
 
-def test_monitoring_stream_equals_batch(spark, sf0001, split_topic):
+def test_monitoring_stream_equals_batch(spark, sf0001):
+    """The topic is read in the order of offsets, so that many events come after later ones, and the job stops in between."""
     from wardwatch.operators import scoring as S
 
-    live = tempfile.mkdtemp(prefix="wardwatch-live-")
-    for i, f in enumerate(split_topic):
-        target = os.path.join(live, os.path.basename(f))
-        shutil.copy(f, target)
-        os.utime(target, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
-    # a made-up message far in the future moves the watermark past every real window
-    import datetime
-
-    import pyarrow as pa
-
-    first = pq.read_table(split_topic[2]).slice(0, 1).to_pylist()[0]
-    first.update(offset=10 ** 12, timestamp=datetime.datetime(2100, 1, 1, tzinfo=datetime.timezone.utc))
-    end_table = pa.Table.from_pylist([first], schema=pq.read_table(split_topic[2]).schema)
-    out, ckpt = tempfile.mkdtemp(prefix="wardwatch-mout-"), tempfile.mkdtemp(prefix="wardwatch-mck-")
-    net = S.load_network(spark, sf0001)
-    for q in jobs.start_monitoring(spark, sources.file_topic(spark, live, 1), net, out, ckpt):
-        q.awaitTermination()
-    pq.write_table(end_table, os.path.join(live, "part-9.parquet"))
-    os.utime(os.path.join(live, "part-9.parquet"), (1_700_000_100, 1_700_000_100))
-    for q in jobs.start_monitoring(spark, sources.file_topic(spark, live, 1), net, out, ckpt):
-        q.awaitTermination()
-    got = spark.read.parquet(os.path.join(out, "window_outcomes")).drop("batch_id")
-    batch = M.monitoring_end_to_end(spark, sf0001)
-    real = got.filter(F.col("window_start") < F.lit("2099-01-01").cast("timestamp"))
+    table = pq.read_table(os.path.join(sf0001, "sensor_raw_messages.parquet")).sort_by("offset")
+    live, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("wardwatch-live-", "wardwatch-mout-", "wardwatch-mck-"))
+    half = table.num_rows // 2 + 1
+    for i in range(2):
+        pq.write_table(table.slice(i * half, half), os.path.join(live, f"part-{i}.parquet"))
+        jobs.start_monitoring(spark, sources.file_topic(spark, live, 1), S.load_network(spark, sf0001), out, ckpt).awaitTermination()
+    windows = sinks.published(spark, out, "windows")
+    got, batch = jobs.with_outcome(current_windows(windows)), M.monitoring_end_to_end(spark, sf0001)
     cols = ["patient_id", "window_start", "batch_size", "flagged", "anomaly_count", "has_anomaly", "alerted"]
-    missing = batch.select(cols).exceptAll(real.select(cols))
-    assert missing.count() == 0, missing.collect()
-    assert real.count() == batch.count()
-    alerts = spark.read.parquet(os.path.join(out, "anomaly_alert"))
-    assert alerts.count() == got.filter("alerted").count()
+    assert got.count() == batch.count()
+    assert batch.select(cols).exceptAll(got.select(cols)).count() == 0
+    assert sinks.published(spark, out, "storage_event").count() == windows.count()
+    assert sinks.published(spark, out, "anomaly_alert").count() == jobs.with_outcome(windows).filter("alerted").count() > 0
 
 
 def test_close_on_arrival_stream(spark, sf0001):
