@@ -135,13 +135,53 @@ def test_repeated_lines(docs, texts):
     assert got[6].size == 6  # other columns stay
 
 
-def test_short_lines_of_many_documents_go(spark):
-    rows = [(i, f"own {i}\nAll rights reserved.\n" + ("Thank you." if i < 3 else f"end {i}")) for i in range(12)]
+def test_boilerplate_goes(spark):
+    notice = "All rights reserved. Do not copy this without our permission."
+    rows = [(i, f"own {i}\n{notice}\n" + ("Thank you." if i < 3 else f"end {i}")) for i in range(12)]
     got = by_id(repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert [got[i].n_removed for i in range(12)] == [0] + [1] * 11
     assert got[0].text == rows[0][1] and got[1].text == "own 1\nThank you." and got[11].text == "own 11\nend 11"
 
 
+def test_code_and_dialogue_stay(spark):
+    """Made-up functions and conversations, whose short lines most of 1,000 documents share."""
+    code = "def read_{0}(value):\n    try:\n        return int(value) + {0}\n    except ValueError:\n        pass\n    else:\n        return None"
+    talk = "- How are you?\n- Fine, thank you. And you?\n- I have been to {0}.\n- Really?\n- Yes.\n- See you tomorrow, then."
+    rows = [(i, (code if i % 2 else talk).format(i)) for i in range(1000)]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.filter("n_removed > 0").count() == 0
+
+
+def plain_line_removal(rows, min_words=35):
+    """Per document, the numbers of the lines inside a run of enough words that occurs at an earlier place."""
+    runs, first = [], {}
+    for doc_id, text in rows:
+        lines = text.split("\n")
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                if len(" ".join(lines[i:j]).split()) >= min_words:
+                    runs.append((tuple(lines[i:j]), doc_id, i, j))
+                    first[runs[-1][0]] = min(first.get(runs[-1][0], (doc_id, i)), (doc_id, i))
+    gone = {doc_id: set() for doc_id, _ in rows}
+    for run, doc_id, i, j in runs:
+        if first[run] < (doc_id, i):
+            gone[doc_id] |= set(range(i, j))
+    return gone
+
+
+def test_repeated_runs_of_lines_equal_a_plain_search(spark):
+    rnd = random.Random(2)
+    lines = [" ".join(f"w{rnd.randrange(99)}" for _ in range(rnd.choice([1, 2, 4, 7]))) for _ in range(12)]
+    runs = [[rnd.choice(lines) for _ in range(rnd.randrange(4, 20))] for _ in range(6)]
+    rows = [(i, "\n".join([f"own {i}", *rnd.choice(runs)[rnd.randrange(3):], *(rnd.choice(lines) for _ in range(4)), *rnd.choice(runs)]))
+            for i in range(40)]
+    gone = plain_line_removal(rows)
+    got = by_id(repeated_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert any(0 < len(g) < len(text.split("\n")) for g, (_, text) in zip(gone.values(), rows, strict=True))
+    for doc_id, text in rows:
+        assert got[doc_id].text == "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone[doc_id])
+
+
 def test_source_mix(docs):
     rows = source_mix.mix_sources(docs, source_mix.word_count(F.col("text"))).collect()
     taken = Counter()

@@ -177,7 +177,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = distinct.join(cores.filter("varied"), "core").groupBy("first.key").agg(
         F.collect_list(F.struct("first.start", "strings", "distance", "n")).alias("runs"))
     examples = docs.select(_row_key().alias("key"), "text").join(wanted, "key").dropDuplicates(["key"])
-    parts = measure_texts(F.col("text"), "n array<long>, start array<int>, common array<long>, whole array<long>, strings array<array<long>>", lambda: _piece_reader(limit), F.col("runs"))
+    schema = "n array<long>, start array<int>, common array<long>, whole array<long>, strings array<array<long>>"
+    parts = measure_texts(F.col("text"), schema, lambda: _piece_reader(limit), F.col("runs"))
     pieces = cut_lineage(examples.select("key", parts.alias("p")).select(
         "key", F.explode(F.arrays_zip("p.n", "p.start", "p.common", "p.whole", "p.strings")).alias("p")).select("key", "p.*"))
     kinds = pieces.groupBy("common", "whole").agg(F.sum("n").alias("n"), F.min(F.struct("key", "start")).alias("first"))

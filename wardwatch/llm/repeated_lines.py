@@ -5,8 +5,11 @@ names the runs of 1, 2, 4, 8, ... lines, keeping only runs that occur again, so
 tables shrink quickly.  Suffixes that share a name share a prefix of that length;
 a run of any length is named by the pieces it is made of.  So the suffixes with a
 common prefix of enough words are found with one grouping, and all members of a
-group but the first are deleted.  Shorter runs repeat by chance, unless many
-documents hold them: the lines of those are deleted one by one.
+group but the first are deleted.
+
+Shorter runs are ordinary in code, lists and dialogue, so most of them stay.  A
+single line goes only if it is as long as a sentence and so many documents hold it
+that it is boilerplate; the longer the line, the fewer documents that takes.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 from wardwatch.session import cut_lineage
 from wardwatch.sources.tables import read_table
 
-MIN_WORDS = 35  # shorter passages may repeat, but not in
-COMMON_DOCS = 10  # documents or more
+MIN_WORDS = 35  # shorter passages may repeat, but for single lines
+SENTENCE_WORDS = 8  # of this length or more
+COMMON_DOCS = 10  # that so many documents hold
+COMMON_SHARE = 0.01  # and, multiplied by the line's words, this share of all documents
 LINE_BREAK = r"\n(?:[ \t\x0B\f\r]*\n)*"  # with the blank lines that follow
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -73,33 +78,36 @@ def _shortest_passages(levels: list[DataFrame], min_words: int, forward: bool) -
     return whole.select("key", F.col(start).alias("start"), stop.alias("stop"), "place", F.xxhash64("run", "length", "name").alias("run"))
 
 
-def _common_lines(repeated: DataFrame, common_docs: int) -> DataFrame:
-    """Later copies of the lines that ``common_docs`` documents or more hold; they make up all runs that so many hold."""
-    by_document = repeated.groupBy("name", (F.col("place") - F.col("i")).alias("document")).agg(F.min("place").alias("first"))
-    common = by_document.groupBy("name").agg(F.count("document").alias("documents"), F.min("first").alias("first"))
-    common = cut_lineage(common.filter(F.col("documents") >= common_docs).select("name", "first"))
-    return repeated.join(common, "name").filter("first < place").select("key", F.col("i").alias("start"), (F.col("i") + 1).alias("stop"))
+def _boilerplate(repeated: DataFrame, documents: int) -> DataFrame:
+    """Later copies of the lines that are boilerplate among so many documents."""
+    sentences = repeated.filter(F.col("words") >= SENTENCE_WORDS)
+    by_document = sentences.groupBy("name", "words", (F.col("place") - F.col("i")).alias("document")).agg(F.min("place").alias("first"))
+    common = by_document.groupBy("name", "words").agg(F.count("document").alias("documents"), F.min("first").alias("first"))
+    common = cut_lineage(common.filter((F.col("documents") >= COMMON_DOCS) & (
+        F.col("documents") * F.col("words") >= COMMON_SHARE * documents)).select("name", "first"))
+    return sentences.join(common, "name").filter("first < place").select("key", F.col("i").alias("start"), (F.col("i") + 1).alias("stop"))
 
 
-def later_copies(lines: DataFrame, min_words: int = MIN_WORDS, common_docs: int = COMMON_DOCS) -> DataFrame:
+def later_copies(lines: DataFrame, documents: int, min_words: int = MIN_WORDS) -> DataFrame:
     """Line passages that occur at an earlier place: ``lines(key, i, place, name, words)`` to ``(key, start, stop)``.
 
     Together the passages cover every maximal repeated run of ``min_words`` words or
-    more, and every shorter one that ``common_docs`` documents or more hold.
+    more, and the lines that are boilerplate among all ``documents``.
     """
     levels = _levels(lines, min_words)
     passages = cut_lineage(_shortest_passages(levels, min_words, True).union(_shortest_passages(levels, min_words, False)))
     first = passages.groupBy("run").agg(F.min("place").alias("first"))
     long = passages.join(first, "run").filter("first < place").select("key", "start", "stop")
-    return long.union(_common_lines(levels[0], common_docs))
+    return long.union(_boilerplate(levels[0], documents))
 
 
-def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_docs: int = COMMON_DOCS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of line passages deleted from ``text``, and the columns ``n_lines`` and ``n_removed``.
 
-    A passage is a run of whole lines with at least ``min_words`` words, or a shorter
-    one that at least ``common_docs`` documents hold; it stays in the document with
-    the smallest id, and there at its first place.  Lines are
+    A passage is a run of whole lines with at least ``min_words`` words, or one line of
+    8 words or more that at least 10 documents hold, and 1 % of all documents divided
+    by its words.  It stays in the document with the smallest id, and there at its
+    first place.  Lines are
     equal when all their characters are, and blank lines do not count.  A text that
     loses lines is joined anew from the others; all other texts, null and empty
     ones included, stay as they are.  Rows without an id lose nothing to each other,
@@ -109,7 +117,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, common_d
     lines = docs.select(_row_key().alias("key"), "doc_id", F.posexplode(_lines(F.col("text"))).alias("i", "line"))
     lines = lines.select("key", "i", place.alias("place"), F.xxhash64("line").alias("name"),
                          F.regexp_count("line", F.lit(WORD)).cast("long").alias("words"))
-    copies = later_copies(cut_lineage(lines.filter("words > 0")), min_words, common_docs)
+    copies = later_copies(cut_lineage(lines.filter("words > 0")), docs.count(), min_words)
     spans = copies.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     rows = docs.select(F.struct(F.lit(0), *others).alias("others"), "text", _row_key().alias("key")).join(spans, "key", "left")
