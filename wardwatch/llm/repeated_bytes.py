@@ -105,9 +105,9 @@ def _run_reader(limit: int):
     return measure
 
 
-def _piece_reader(limit: int):
+def _piece_reader(limit: int, compare: bool):
     def pieces(strings: bytes, runs: list[dict]) -> tuple[np.ndarray, ...]:
-        """Pieces of runs: run, position, hashes of their common bytes, of all their bytes and of each string."""
+        """Pieces of runs: run and hash of the common bytes; to ``compare``, also position and hashes of all bytes and of each string."""
         eights = _eights(strings)
         count, first, distance = (np.array([r[c] for r in runs], np.int64) for c in ("strings", "start", "distance"))
         ends = np.cumsum(count)
@@ -117,12 +117,14 @@ def _piece_reader(limit: int):
         to_trigger = distance[of] - step        # the same for equal strings, so pieces are cut alike
         cut = np.flatnonzero(np.concatenate([[True], (to_trigger[1:] // PIECE != to_trigger[:-1] // PIECE) | (of[1:] != of[:-1])]))
         common = _hashes(eights, (at + to_trigger % PIECE)[cut], LENGTH - PIECE) + (to_trigger[cut] // PIECE).astype(np.uint64)
+        if not compare:
+            return of[cut], common.view(np.int64)
         each, size = _hashes(eights, at, LENGTH), np.diff(np.append(cut, len(of)))
         whole = mixed(each[cut] + MULTIPLIER * each[cut + size - 1] + size.astype(np.uint64))
-        return of[cut], (first[of] + step)[cut], common.view(np.int64), whole.view(np.int64), np.split(each.view(np.int64), cut[1:])
+        return of[cut], common.view(np.int64), (first[of] + step)[cut], whole.view(np.int64), np.split(each.view(np.int64), cut[1:])
 
     def measure(texts: list[bytes], wanted: list[list[dict]]) -> list:
-        out, step = [[] for _ in range(5)], limit // (2 * LENGTH)
+        out, step = [[] for _ in range(5 if compare else 2)], limit // (2 * LENGTH)
         for text, runs in zip(texts, wanted, strict=True):
             found = []
             for k in range(0, len(runs), step):
@@ -176,11 +178,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     wanted = distinct.join(cores.filter("varied"), "core").groupBy("first.key").agg(
         F.collect_list(F.struct("first.start", "strings", "distance", "n")).alias("runs"))
-    examples = docs.select(_row_key().alias("key"), "text").join(wanted, "key").dropDuplicates(["key"])
-    schema = "n array<long>, start array<int>, common array<long>, whole array<long>, strings array<array<long>>"
-    parts = measure_texts(F.col("text"), schema, lambda: _piece_reader(limit), F.col("runs"))
-    pieces = cut_lineage(examples.select("key", parts.alias("p")).select(
-        "key", F.explode(F.arrays_zip("p.n", "p.start", "p.common", "p.whole", "p.strings")).alias("p")).select("key", "p.*"))
+    # repeated rows each give the same example; its counts are above one already
+    examples = docs.select(_row_key().alias("key"), "text").join(cut_lineage(wanted), "key")
+
+    def pieces_of(fields: dict[str, str], compare: bool) -> DataFrame:
+        schema = ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
+        parts = measure_texts(F.col("text"), schema, lambda: _piece_reader(limit, compare), F.col("runs")).alias("p")
+        zipped = F.arrays_zip(*(f"p.{name}" for name in fields))
+        return examples.select("key", parts).select("key", F.explode(zipped).alias("p")).select("key", "p.*")
+
+    # the texts are read twice, as most pieces share nothing and need not be kept
+    shared = pieces_of({"n": "long", "common": "long"}, False).groupBy("common").agg(F.sum("n").alias("total"))
+    shared = cut_lineage(shared.filter("total > 1").select("common"))
+    pieces = pieces_of({"n": "long", "common": "long", "start": "int", "whole": "long", "strings": "array<long>"}, True)
+    pieces = cut_lineage(pieces.join(shared, "common"))
     kinds = pieces.groupBy("common", "whole").agg(F.sum("n").alias("n"), F.min(F.struct("key", "start")).alias("first"))
     kinds = cut_lineage(kinds)
     equal = pieces.filter("n = 1").join(kinds.filter("n > 1").select("common", "whole"), ["common", "whole"])
