@@ -1,5 +1,6 @@
 """Streams equal batch runs, across micro-batches and a restart from the checkpoint."""
 
+import datetime
 import glob
 import json
 import os
@@ -7,6 +8,7 @@ import random
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -303,3 +305,22 @@ def test_validation_keeps_late_arrivals_and_recovers_a_replayed_batch(spark, sf0
     shutil.copytree(ckpt, crashed, ignore=lambda d, names: [
         n for n in names if os.path.basename(d) == "commits" and n.strip(".").split(".")[0] == last])
     assert run(crashed) == expected
+
+
+def test_first_deliveries_stream_equals_batch(spark, sf0001):
+    """Read in the order of arrival, with a made-up message at the end that lets all others be written."""
+    table = pq.read_table(os.path.join(sf0001, "sensor_raw_messages.parquet")).sort_by("timestamp")
+    end = table.slice(0, 1).to_pylist()[0] | {"offset": 10 ** 12, "timestamp": datetime.datetime(2100, 1, 1), "value": '{"message_id": "end"}'}
+    live, out, ckpt = (tempfile.mkdtemp(prefix="wardwatch-first-") for _ in range(3))
+    half = table.num_rows // 2
+    parts = [table.slice(0, half), table.slice(half), pa.Table.from_pylist([end], schema=table.schema)]
+    for i, part in enumerate(parts):
+        path = os.path.join(live, f"part-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    jobs.start_first_deliveries(spark, sources.file_topic(spark, live, 1), out, ckpt).awaitTermination()
+    got = sinks.published(spark, out, "first_deliveries").drop("batch_id").filter("offset < 1000000000000")
+    want = {tuple(row) for row in V.dedupe_redelivered_messages(spark, sf0001).collect()}
+    rows = got.select("partition", "offset", "message_id", "duplicates").collect()
+    assert len(rows) == len(want) and set(map(tuple, rows)) == want
+    assert any(duplicates for *_, duplicates in want)

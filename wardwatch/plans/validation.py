@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions import payload as P
@@ -276,24 +276,31 @@ def keyed_records(valid: DataFrame, topic: str = "validated_data") -> DataFrame:
                         F.lit(topic).alias("topic"), "key", event_json(valid).alias("value"))
 
 
+def identified(messages: DataFrame, dedupe=N.dedupe_deliveries) -> DataFrame:
+    """The JSON objects among messages, with their position, arrival and non-empty text ``message_id``."""
+    dec = decoded(messages)
+    mid = P.field_value(F.col("entries"), "message_id")
+    msgs = dedupe(dec.select(
+        "partition", "offset", "timestamp", "status",
+        F.when(P.is_string(mid) & (mid.cast("string") != F.lit("")), mid.cast("string")).alias("message_id")))
+    return msgs.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
+
+
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first delivery (arrival, partition, offset) of each message id.
 
     The per-id aggregation is partial (map-side) first, so even an id repeated
     across a large share of rows only moves one small row per task.
     """
-    dec = decoded(raw_messages(spark, data_dir))
-    mid = P.field_value(F.col("entries"), "message_id")
-    msgs = N.dedupe_deliveries(dec.select(
-        "partition", "offset", "timestamp", "status",
-        F.when(P.is_string(mid) & (mid.cast("string") != F.lit("")), mid.cast("string")).alias("message_id")))
-    msgs = msgs.filter(F.col("status") == P.STATUS_OBJECT).drop("status")
+    msgs = identified(raw_messages(spark, data_dir))
     with_id = msgs.filter(F.col("message_id").isNotNull())
-    kept = (with_id.groupBy("message_id")
-            .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
-                 F.count("*").alias("n"))
-            .select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-                    "message_id", (F.col("n") - 1).cast("int").alias("duplicates")))
+    kept = first_delivery(with_id.groupBy("message_id"))
     no_id = msgs.filter(F.col("message_id").isNull()).select(
         "partition", "offset", "message_id", F.lit(0).alias("duplicates"))
     return kept.unionByName(no_id)
+
+
+def first_delivery(deliveries: GroupedData) -> DataFrame:
+    """Of each group, the first message by arrival, and how many others there are."""
+    return deliveries.agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.count("*").alias("n")).select(
+        "first.partition", "first.offset", "message_id", (F.col("n") - 1).cast("int").alias("duplicates"))
