@@ -1,6 +1,8 @@
 """Model preparation, fit, metrics and diagnostics, checked against NumPy restatements."""
 
 import math
+import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -81,6 +83,45 @@ def test_permutation_importance_acceptance(spark, sf001):
     assert abs(imp["derived_hrv"]["importance"]) < 0.01 and abs(imp["gender_male"]["importance"]) < 0.01
 
 
+def test_rows_are_numbered_and_permuted_once(spark):
+    rows = MD.numbered(spark.range(1000).select("id", (F.col("id") % 7).alias("v")).repartition(5), F.xxhash64("id")).collect()
+    assert sorted(r["i"] for r in rows) == list(range(1000)) and len({r["id"] for r in rows}) == 1000
+    for n in (1, 2, 12, 997):
+        for a, b in MD.permutation_keys(n, 5):
+            assert sorted((a * i + b) % n for i in range(n)) == list(range(n))
+
+
+def test_importance_is_the_fall_of_r2(spark, sf0001):
+    """The mean of many shuffles is near twice the squared coefficient times the feature's variance, over the target's."""
+    test = MD.test_rows(spark, sf0001)
+    _, beta, stats = MD.ols(test, MD.FEATURES, MD.TARGET)
+    spread = test.agg(*[F.var_pop(c).alias(c) for c in MD.FEATURES]).first()
+    got = {r["feature"]: r["importance"] for r in MD.permutation_importance(spark, sf0001, repeats=60).collect()}
+    i = MD.FEATURES.index("heart_rate")
+    assert got["heart_rate"] == pytest.approx(2 * beta[i] ** 2 * spread["heart_rate"] * stats["n"] / stats["sst"], rel=0.15)
+
+
+def test_a_saved_model_evaluates_without_a_new_fit(spark, sf0001, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="wardwatch-model-"), "rate")
+    model, rows = MD.fit(spark, sf0001, save_to=path)
+    want = MD.metrics(MD.predictions(model, rows)).orderBy("split").collect()
+    monkeypatch.setattr(MD, "fit", None)
+    got = MD.regression_metrics(spark, sf0001, model_path=path).orderBy("split").collect()
+    assert [r["rows"] for r in got] == [r["rows"] for r in want] and got[0]["mse"] == pytest.approx(want[0]["mse"])
+    assert MD.residual_density(spark, sf0001, model_path=path).count() == 200
+    charts = {r["chart"] for r in MD.respiratory_model_diagnostics(spark, sf0001, model_path=path).select("chart").distinct().collect()}
+    assert charts == {"residual_histogram", "residual_density", "permutation_importance", "box_stats", "correlation", "predicted_vs_actual"}
+
+
+def test_a_table_without_rows_gives_empty_results(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="wardwatch-none-")
+    spark.read.parquet(os.path.join(sf0001, "vital_readings.parquet")).limit(0).write.parquet(os.path.join(folder, "vital_readings.parquet"))
+    for query in (MD.fit_respiratory_regressor, MD.predict_respiratory_rate, MD.regression_metrics, MD.residuals, MD.residual_density,
+                  MD.fit_linear_regression, MD.permutation_importance, MD.respiratory_model_job, MD.respiratory_rate_scoring_job):
+        assert query(spark, folder).count() == 0, query.__name__
+    assert MD.residual_histogram(spark, folder).filter("count > 0").count() == 0
+
+
 def test_correlation_matches_numpy(spark, sf001):
     df = VP.features_and_target(spark, sf001).toPandas().astype(float)
     got = {(r["a"], r["b"]): r["r"] for r in VP.correlation_matrix(spark, sf001).collect()}
