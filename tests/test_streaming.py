@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wardwatch.operators import windows as W
 from wardwatch.plans import monitoring as M
 from wardwatch.plans import validation as V
-from wardwatch.sources.tables import TOPIC_SCHEMA
 from wardwatch.streaming import jobs, sinks, sources
 from wardwatch.streaming.revisions import current_windows, latest_revisions
 

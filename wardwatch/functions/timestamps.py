@@ -42,47 +42,12 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
     return F.when(ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), F.timestamp_millis(ms))
 
 
-def integral_millis(v: Column) -> Column:
-    """Epoch ms from a variant holding an integral number or digit text, else null."""
-    d = P.as_number(v)
-    from_number = F.when(
-        P.is_number(v) & ~F.isnan(d) & (F.abs(d) < F.lit(9.0e18)) & (d == F.floor(d)), d.cast("bigint"))
-    s = v.cast("string")
-    from_text = F.when(P.is_string(v) & s.rlike(_DIGITS_RE), F.trim(s).try_cast("bigint"))
-    return F.coalesce(from_number, from_text)
-
-
-def timestamp_present(v: Column) -> Column:
-    """A reading time counts as present unless absent, null, '' or the number 0."""
-    return ~(P.is_json_null(v) | P.is_empty_text(v) | P.is_numeric_zero(v))
-
-
-def normalize_reading_time(v: Column, clock: Column) -> Column:
-    """Apply the first-match rules to a variant reading time.
-
-    Returns ``struct<timestamp: string, event_time: timestamp, imputed: boolean>``.
-    The caller decides what to do when the time is not present at all.
-    """
-    s = v.cast("string")
-    is_str = P.is_string(v)
-    rule1 = is_str & s.contains("T")
-    t2 = F.when(is_str & s.rlike(_FRACTION_RE), F.try_to_timestamp(s, F.lit("yyyy-M-d H:m:s.SSSSSS")))
-    t3 = F.when(is_str & s.rlike(_SECONDS_RE), F.try_to_timestamp(s, F.lit("yyyy-M-d H:m:s")))
-    t4 = epoch_ms_to_timestamp(integral_millis(v))
-    parsed = F.coalesce(t2, t3, t4)
-    text = (F.when(rule1, s)
-            .when(parsed.isNotNull(), iso_text(parsed))
-            .otherwise(iso_text(clock)))
-    event_time = F.when(rule1, s.try_cast("timestamp")).otherwise(parsed)
-    imputed = ~rule1 & parsed.isNull()
-    return F.struct(text.alias("timestamp"), event_time.alias("event_time"), imputed.alias("imputed"))
-
-
 def with_reading_time(df, v: str, kind: str, clock: Column, prefix: str = "_rt"):
     """Add ``timestamp``, ``event_time``, ``timestamp_imputed`` and ``timestamp_present``.
 
-    Same rules as ``normalize_reading_time``, computed in stages over
-    materialized intermediate columns so each probe runs once per row.
+    The first matching rule decides: text with a ``T`` stays as it is, then come the two
+    date formats, epoch milliseconds, and last the ``clock``.  Stages over
+    materialized intermediate columns make each probe run once per row.
     ``v`` is the variant column, ``kind`` its ``payload.value_kind`` tag.
     """
     vc, kc = F.col(v), F.col(kind)
