@@ -37,8 +37,8 @@ def near_deduplication(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that repeat test items in a twentieth of their words or more go."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Documents that repeat test items in a twentieth of their words or more go; others lose the repeated passages."""
+    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
