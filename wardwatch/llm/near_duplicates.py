@@ -210,8 +210,17 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of every group, with all its columns.
 
-    Rows that repeat an id count as one document and stay together, and so do rows
-    without an id whose group has none.
+    Rows that repeat an id count as one document and stay together.  Rows without an
+    id are compared by their texts: they go if their group has a document with an id,
+    and else one of them stays.  Texts without words, null ones included, always stay.
+    Ids are below 2 ** 62.
     """
-    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    has_id, has_words = docs["doc_id"].isNotNull(), F.coalesce(docs["text"].rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    given = F.lit(2 ** 62) + F.shiftrightunsigned(F.xxhash64(docs["text"]), 2)  # sorts behind every id
+    whole = F.struct(*[docs[c] for c in docs.columns]).alias("whole")
+    named = docs.filter(has_id).select("doc_id", "text", whole)
+    unnamed = docs.filter(~has_id & has_words).select(given.alias("doc_id"), "text", whole).dropDuplicates(["doc_id", "text"])
+    rows = named.union(unnamed)
+    kept = near_duplicates(rows).filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id"))
+    rows = rows.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return rows.select("whole.*").union(docs.filter(~has_id & ~has_words))

@@ -76,7 +76,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = WEIGHT
     apart from which of several rows with one id and size is which.
     """
     columns = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
-    dealt = F.xxhash64("doc_id", F.lit("order"))
+    # documents without an id are told apart by their sizes, so that they spread over the order too
+    dealt = F.xxhash64("doc_id", F.lit("order"), F.when(F.col("doc_id").isNull(), F.col("size")))
     sized = docs.select(columns, docs["doc_id"], docs["source"], size.alias("size")).withColumn("dealt", dealt)
     plan, bits, rows = _plan(sized, weights, repeats)
     # running totals in two steps: over ranges of the random order, then inside each range
@@ -115,11 +116,23 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     A document that lies in one block keeps its text; one that is cut between
     blocks gives each its words, joined by spaces.
     """
-    pieces = mix_sources(docs, word_count(docs["text"])).select("doc", "size", F.explode("pieces").alias("piece"))
-    words = F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0)), (F.col("piece.first_word") + 1).cast("int"),
-                    F.col("piece.n_words").cast("int"))
-    text = F.when(F.col("piece.n_words") == F.col("size"), F.col("doc.text")).otherwise(F.array_join(words, " "))
-    return pieces.select("piece.place", "doc.source", "doc.doc_id", "piece.first_word", "piece.n_words", text.alias("text"))
+    size, text = F.col("size"), F.col("doc.text")
+
+    def texts(words: Column) -> Column:
+        def cut(piece: Column) -> Column:
+            part = F.slice(words, (piece.first_word + 1).cast("int"), piece.n_words.cast("int"))
+            return F.struct(piece.place.alias("place"), piece.first_word.alias("first_word"), piece.n_words.alias("n_words"),
+                            F.when(piece.n_words == size, text).otherwise(F.array_join(part, " ")).alias("text"))
+
+        return F.transform("pieces", cut)
+
+    # a text is split into words once, as the only element of an array, and not for each of its pieces
+    is_cut = F.exists("pieces", lambda piece: piece.n_words != size)
+    words = F.when(is_cut, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    pieces = mix_sources(docs, word_count(docs["text"])).select(
+        "doc.source", "doc.doc_id", F.flatten(F.transform(F.array(words), texts)).alias("pieces"))
+    return pieces.select("source", "doc_id", F.explode("pieces").alias("piece")).select(
+        "piece.place", "source", "doc_id", "piece.first_word", "piece.n_words", "piece.text")
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
