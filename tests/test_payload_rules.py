@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_by, topic_folder
+from wardwatch.functions import payload as P
 from wardwatch.plans import validation as V
 
 
@@ -88,6 +89,21 @@ def test_field_names_last_key_wins(spark, folder):
     assert hr == 80.0
 
 
+def test_keys_of_a_payload_are_named_as_one_by_one(spark):
+    # made-up keys: with the separator in them, equal neighbours, a final sigma, an alias, none at all
+    lists = [["Heart Rate", "SpO2 (%)", "ΟΔΟΣ", "Ä b"], ["a\x01B", "C D"], ["Body Temperature", "Body Temperature", "X"], ["", "(", " "], [""], []]
+    df = spark.createDataFrame([(x,) for x in lists], "keys array<string>")
+    for row in df.select("keys", P.normalize_keys(F.col("keys")).alias("got"), F.transform("keys", P.normalize_key).alias("want")).collect():
+        assert row["got"] == row["want"], row["keys"]
+
+
+def test_copies_go_before_fields_become_rows(spark, folder):
+    df = V.normalize_field_names(spark, folder)
+    assert df.filter("offset = 10").count() == len(BASE)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Aggregate")      # the plan is printed from its end
+
+
 def test_patient_id_fallbacks(spark, folder):
     got = rows_by(V.normalize_patient_id(spark, folder), "offset")
     assert got[12]["patient_id"] == "0"
